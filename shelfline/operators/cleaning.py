@@ -127,14 +127,17 @@ def clean_catalog(df: DataFrame, check_empty: bool = True,
                   observation: Observation | None = None) -> DataFrame:
     """Raw catalogue records → typed clean rows.
 
-    Fails with ``TransformationError`` on an empty input or missing required columns. The input
-    DataFrame is not modified. When ``observation`` is given, ``rows_in`` and ``rows_dropped`` are
-    recorded during the first action on the result.
+    Fails with ``TransformationError`` on missing required columns, on an empty input and on an
+    input in which no record has a type (nothing would be left to clean). The input DataFrame is
+    not modified. When ``observation`` is given, ``rows_in`` and ``rows_dropped`` are recorded
+    during the first action on the result.
     """
     check_required_columns(df)
+    tokens_null = missing_tokens_to_null(df)
     if check_empty:
         require_rows(df, "transform")
-    tokens_null = missing_tokens_to_null(df)
+        if drop_untyped(tokens_null).isEmpty():
+            raise TransformationError("transform: no record has a type")
     if observation is not None:
         _, metrics = cleaning_counts()
         tokens_null = tokens_null.observe(observation, *metrics)
