@@ -7,11 +7,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfline.operators.listings import KEY
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc_casefold(names: pd.Series) -> pd.Series:
     """Unicode NFKC normal form, then full case folding (Spark has neither built in)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())
