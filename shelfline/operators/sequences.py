@@ -44,9 +44,15 @@ def with_neighbour(df: DataFrame, keys: list[str], order: list[str], values: lis
 def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str,
                   segment: Column, name: str) -> DataFrame:
     """Add ``name``: the number of rows with ``flag`` true up to and including this row, per key."""
+    return running_sum(df, keys, order, F.col(flag).cast("long"), segment, name)
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], value: Column,
+                segment: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to and including this row."""
     seg = "_segment"
-    d = df.withColumn(seg, segment)
-    hits = F.col(flag).cast("long")
+    d = df.withColumn(seg, segment).withColumn("_value", value)
+    hits = F.col("_value")
     in_segment = (Window.partitionBy(*keys, seg).orderBy(*_ordered(order, True))
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_local", F.sum(hits).over(in_segment))
@@ -56,7 +62,7 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str,
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")
     return (d.join(offsets, [*keys, seg], "left")
              .withColumn(name, F.col("_offset") + F.col("_local"))
-             .drop("_local", "_offset", seg))
+             .drop("_local", "_offset", "_value", seg))
 
 
 def global_row_number(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:

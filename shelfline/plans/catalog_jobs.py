@@ -22,7 +22,7 @@ from shelfline.operators.cleaning import (REVIEW_COLUMNS, REVIEW_PARTS, clean_ca
                                           drop_raw_reviews, expand_reviews, missing_tokens_to_null)
 from shelfline.plans import table_jobs
 from shelfline.plans.workspace import new_work_dir
-from shelfline.sources import tables
+from shelfline.sources import csv_lines, tables
 
 RAW_KEYS = ["export_id", "line_no"]
 
@@ -380,3 +380,24 @@ def tag_rank(spark, folder):
 
 def tag_association_rules(spark, folder):
     return rules.tag_association_rules(latest(spark, folder))
+
+
+# --- CSV inbox held as a table of lines --------------------------------------------------------------
+
+def inbox_file_checks(spark, folder):
+    return csv_lines.file_checks(tables.inbox_lines(spark, folder))
+
+
+def validate_source(spark, folder):
+    return csv_lines.validate_sources(tables.inbox_lines(spark, folder))
+
+
+def csv_scan(spark, folder):
+    return csv_lines.scan_records(tables.inbox_lines(spark, folder))
+
+
+def inbox_parse_records(spark, folder):
+    columns = ["url", "types", "name", "recent_reviews", "all_reviews", "release_date", "popular_tags",
+               "game_details", "languages", "achievements", "genre", "mature_content",
+               "original_price", "discount_price"]
+    return csv_lines.read_records(tables.inbox_lines(spark, folder), columns)
