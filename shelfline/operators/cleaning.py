@@ -38,7 +38,7 @@ def missing_tokens_to_null(df: DataFrame, columns: list[str] | None = None,
                            tokens: list[str] | None = None) -> DataFrame:
     """Every text field equal to a missing-value token becomes NULL."""
     cols = columns if columns is not None else text_columns(df)
-    return df.withColumns({c: null_if_missing(F.col(c), tokens or MISSING_TOKENS) for c in cols})
+    return df.withColumns({c: null_if_missing(F.col(f"`{c}`"), tokens or MISSING_TOKENS) for c in cols})
 
 
 def drop_untyped(df: DataFrame) -> DataFrame:
