@@ -47,18 +47,18 @@ def tag_counts(latest: DataFrame) -> DataFrame:
 
 
 def tag_pairs(tags: Column) -> Column:
-    """All unordered pairs of distinct items of an array, smaller item first."""
+    """All unordered pairs of distinct items of an array, smaller item first (empty below two items)."""
     items = F.array_sort(F.array_distinct(tags))
     n = F.size(items)
+    firsts = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
     return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(0))),
+        firsts,
         lambda i: F.transform(F.slice(items, i + 1, n), lambda b: F.struct(
             F.element_at(items, i).alias("tag_a"), b.alias("tag_b")))))
 
 
 def tag_pair_counts(latest: DataFrame) -> DataFrame:
-    pairs = latest.select(F.explode(
-        F.when(F.size("popular_tags") > 1, tag_pairs(F.col("popular_tags")))).alias("p"))
+    pairs = latest.select(F.explode(tag_pairs(F.col("popular_tags"))).alias("p"))
     return pairs.groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("listings"))
 
 
