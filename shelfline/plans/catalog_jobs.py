@@ -16,8 +16,8 @@ from shelfline.functions.numbers import whole_number_or_fail
 from shelfline.functions.prices import is_free, parse_price
 from shelfline.functions.reviews import parse_review
 from shelfline.functions.sink_text import encode_array_text
-from shelfline.operators import (analytics, graphs, history, listings, names, quality, rules,
-                                 runs, sketches)
+from shelfline.operators import (analytics, graphs, history, listings, models, names, quality,
+                                 rules, runs, sketches)
 from shelfline.operators.cleaning import (REVIEW_COLUMNS, REVIEW_PARTS, clean_catalog,
                                           drop_raw_reviews, expand_reviews, missing_tokens_to_null)
 from shelfline.plans import table_jobs
@@ -401,3 +401,17 @@ def inbox_parse_records(spark, folder):
                "game_details", "languages", "achievements", "genre", "mature_content",
                "original_price", "discount_price"]
     return csv_lines.read_records(tables.inbox_lines(spark, folder), columns)
+
+
+# --- models ---------------------------------------------------------------------------------------------
+
+def listing_clusters(spark, folder, k: int = 8):
+    return models.listing_segments(latest(spark, folder), k)
+
+
+def price_regressor(spark, folder):
+    return models.fair_price(latest(spark, folder))
+
+
+def review_summary_classifier(spark, folder):
+    return models.review_summary_predictions(latest(spark, folder))
