@@ -1,7 +1,7 @@
 """Graph jobs as iterated DataFrame joins: connected components and weighted PageRank.
 
 Both loops cut the plan lineage with ``DataFrame.checkpoint()`` (into the session's checkpoint
-directory) every few rounds, so neither the plan nor a lost executor's recomputation grows with
+directory) after every round, so neither the plan nor a lost executor's recomputation grows with
 the number of rounds.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
+from shelfline.plans.workspace import checkpoint_root
+
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -19,15 +20,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Min-label propagation: every round each node takes the smallest label among itself and its
     neighbours, until no label changes. ``edges`` has columns ``src`` and ``dst`` (undirected).
     """
+    checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("component")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offers = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "component")
         candidate = (labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component")))
         changed = (candidate.alias("n").join(labels.alias("o"), "node")
                    .where(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = candidate.checkpoint() if round_no % CHECKPOINT_EVERY == 0 or not changed else candidate.cache()
+        labels = candidate.checkpoint()
         if not changed:
             break
     return labels
@@ -41,6 +43,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     A node passes its score to its out-neighbours in proportion to edge weight; a node without
     edges spreads its score over all nodes. Iterates until the L1 change is below ``tolerance``.
     """
+    checkpoint_root(nodes.sparkSession)
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("w_out"))
     shares = (edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))
@@ -49,7 +52,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     ranks = (nodes.select("node").join(has_out, "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("score")).checkpoint())
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         flow = (shares.join(ranks.select(F.col("node").alias("src"), "score"), "src")
                 .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("inflow")))
@@ -58,7 +61,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                .select("node", "has_out", "score",
                        (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n)))
                        .alias("new_score")))
-        new = new.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else new.cache()
+        new = new.checkpoint()
         delta = new.select(F.sum(F.abs(F.col("new_score") - F.col("score")))).first()[0]
         ranks = new.select("node", "has_out", F.col("new_score").alias("score"))
         if delta < tolerance:
