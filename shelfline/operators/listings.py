@@ -62,19 +62,21 @@ def latest_rows(keyed: DataFrame, keys: list[str] | None = None,
     return keyed.groupBy(*keys).agg(best.alias("_row")).select(*keys, "_row.*")
 
 
-def latest_listing_state(clean: DataFrame, exports: DataFrame) -> DataFrame:
+def latest_listing_state(clean: DataFrame, exports: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current catalogue: for every listing key, the clean row of its newest crawl.
 
     Only ``exported_at`` orders crawls, so an export that arrives late never replaces a newer one.
+    ``columns`` limits the carried clean columns: Catalyst cannot prune fields inside the
+    aggregate's struct, so callers that need a few columns name them and the scan reads only those.
     """
     timed = with_crawl_time(clean, exports)
     keyed = with_listing_key(timed).where(F.col("listing_id").isNotNull())
     head = [*KEY, "export_id", "line_no", "exported_at"]
-    rest = [c for c in clean.columns if c not in head]
+    rest = [c for c in (columns if columns is not None else clean.columns) if c not in head]
     return latest_rows(keyed.select(*head, *rest))
 
 
-def snapshot_as_of(clean: DataFrame, exports: DataFrame, as_of) -> DataFrame:
+def snapshot_as_of(clean: DataFrame, exports: DataFrame, as_of, columns: list[str] | None = None) -> DataFrame:
     """``latest_listing_state`` restricted to exports crawled at or before ``as_of``."""
     earlier = exports.where(F.col("exported_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    return latest_listing_state(clean, earlier)
+    return latest_listing_state(clean, earlier, columns)

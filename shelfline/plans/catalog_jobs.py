@@ -39,8 +39,10 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_catalog(raw(spark, folder))
 
 
-def latest(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.latest_listing_state(clean(spark, folder), tables.catalog_exports(spark, folder))
+def latest(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The current catalogue; with ``columns``, only those clean columns are carried (and read)."""
+    return listings.latest_listing_state(clean(spark, folder), tables.catalog_exports(spark, folder),
+                                         list(columns) if columns else None)
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +189,8 @@ def latest_listing_state(spark, folder):
 
 
 def listing_snapshot_as_of(spark, folder, as_of: str = "2026-07-01 00:00:00"):
-    snap = listings.snapshot_as_of(clean(spark, folder), tables.catalog_exports(spark, folder), as_of)
+    snap = listings.snapshot_as_of(clean(spark, folder), tables.catalog_exports(spark, folder), as_of,
+                                   ["url", "name", "original_price", "is_free", "all_review_count"])
     return snap.select(*listings.KEY, "export_id", "line_no", "exported_at", "url", "name",
                        "original_price", "is_free", "all_review_count")
 
@@ -203,63 +206,63 @@ def record_skew_report(spark, folder, k: int = 20):
 # --- reports over the current catalogue ------------------------------------------------------------
 
 def genre_counts(spark, folder):
-    return analytics.genre_counts(latest(spark, folder))
+    return analytics.genre_counts(latest(spark, folder, "genre", "is_free", "all_review_positive_pct"))
 
 
 def tag_counts(spark, folder):
-    return analytics.tag_counts(latest(spark, folder))
+    return analytics.tag_counts(latest(spark, folder, "popular_tags"))
 
 
 def tag_pair_counts(spark, folder):
-    return analytics.tag_pair_counts(latest(spark, folder))
+    return analytics.tag_pair_counts(latest(spark, folder, "popular_tags"))
 
 
 def language_coverage(spark, folder):
-    return analytics.language_coverage(latest(spark, folder))
+    return analytics.language_coverage(latest(spark, folder, "languages"))
 
 
 def developer_summary(spark, folder):
-    return analytics.developer_summary(latest(spark, folder))
+    return analytics.developer_summary(latest(spark, folder, "developer", "original_price", "all_review_positive_pct", "all_review_count"))
 
 
 def publisher_summary(spark, folder):
-    return analytics.publisher_summary(latest(spark, folder))
+    return analytics.publisher_summary(latest(spark, folder, "publisher", "developer", "is_free", "all_review_count"))
 
 
 def release_year_counts(spark, folder):
-    return analytics.release_year_counts(latest(spark, folder))
+    return analytics.release_year_counts(latest(spark, folder, "release_date", "is_free", "original_price"))
 
 
 def kind_breakdown(spark, folder):
-    return analytics.kind_breakdown(latest(spark, folder))
+    return analytics.kind_breakdown(latest(spark, folder, "types", "is_free", "original_price"))
 
 
 def discount_depth(spark, folder):
-    return analytics.discount_depth(latest(spark, folder))
+    return analytics.discount_depth(latest(spark, folder, "original_price", "discount_price"))
 
 
 def price_bands(spark, folder, edges=None):
-    return analytics.price_bands(latest(spark, folder), edges)
+    return analytics.price_bands(latest(spark, folder, "original_price", "is_free"), edges)
 
 
 def review_summary_distribution(spark, folder):
-    return analytics.review_summary_distribution(latest(spark, folder))
+    return analytics.review_summary_distribution(latest(spark, folder, "all_review_summary", "all_review_positive_pct", "all_review_count"))
 
 
 def top_reviewed_listings(spark, folder, k: int = 100):
-    return analytics.top_reviewed_listings(latest(spark, folder), k)
+    return analytics.top_reviewed_listings(latest(spark, folder, "name", "all_review_count", "all_review_positive_pct"), k)
 
 
 def top_rated_per_genre(spark, folder, k: int = 10, min_reviews: int = 100):
-    return analytics.top_rated_per_genre(latest(spark, folder), k, min_reviews)
+    return analytics.top_rated_per_genre(latest(spark, folder, "genre", "all_review_positive_pct", "all_review_count"), k, min_reviews)
 
 
 def mature_content_share(spark, folder):
-    return analytics.mature_content_share(latest(spark, folder))
+    return analytics.mature_content_share(latest(spark, folder, "genre", "mature_content"))
 
 
 def stale_listings(spark, folder, days: int = 30):
-    return history.stale_listings(latest(spark, folder), tables.catalog_exports(spark, folder), days)
+    return history.stale_listings(latest(spark, folder, "exported_at"), tables.catalog_exports(spark, folder), days)
 
 
 # --- crawl history -----------------------------------------------------------------------------------
@@ -312,7 +315,8 @@ def resume_pending_exports(spark, folder):
 def current_vs_latest_diff(spark, folder):
     compared = ["types", "name", "release_date", "original_price", "discount_price", "is_free",
                 "all_review_summary", "all_review_count", "all_review_positive_pct"]
-    return table_jobs.current_vs_latest(tables.games_current(spark, folder), latest(spark, folder), compared)
+    return table_jobs.current_vs_latest(tables.games_current(spark, folder), latest(spark, folder, *compared),
+                                        compared)
 
 
 def clean_history_write(spark, folder):
@@ -344,7 +348,7 @@ def approx_distinct_listings(spark, folder):
 
 
 def approx_price_quantiles(spark, folder):
-    return sketches.approx_price_quantiles(latest(spark, folder))
+    return sketches.approx_price_quantiles(latest(spark, folder, "genre", "original_price"))
 
 
 def approx_tag_heavy_hitters(spark, folder):
@@ -352,11 +356,11 @@ def approx_tag_heavy_hitters(spark, folder):
 
 
 def duplicate_name_listings(spark, folder):
-    return names.duplicate_name_pairs(latest(spark, folder))
+    return names.duplicate_name_pairs(latest(spark, folder, "name"))
 
 
 def studio_groups(spark, folder):
-    cur = latest(spark, folder)
+    cur = latest(spark, folder, "developer", "publisher")
     nodes = (cur.select(F.col("developer").alias("node"))
              .unionByName(cur.select(F.col("publisher").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
@@ -369,7 +373,7 @@ def studio_groups(spark, folder):
 
 
 def tag_rank(spark, folder):
-    cur = latest(spark, folder)
+    cur = latest(spark, folder, "popular_tags")
     pairs = analytics.tag_pair_counts(cur)
     nodes = cur.select(F.explode(F.array_distinct("popular_tags")).alias("node")).distinct()
     edges = (pairs.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("listings").cast("double").alias("w"))
@@ -379,7 +383,7 @@ def tag_rank(spark, folder):
 
 
 def tag_association_rules(spark, folder):
-    return rules.tag_association_rules(latest(spark, folder))
+    return rules.tag_association_rules(latest(spark, folder, "popular_tags"))
 
 
 # --- CSV inbox held as a table of lines --------------------------------------------------------------
@@ -405,13 +409,16 @@ def inbox_parse_records(spark, folder):
 
 # --- models ---------------------------------------------------------------------------------------------
 
+MODEL_COLUMNS = ["popular_tags", "genre", "game_details", "languages", "all_review_summary", "original_price",
+                 "is_free", "all_review_positive_pct", "all_review_count"]
+
 def listing_clusters(spark, folder, k: int = 8):
-    return models.listing_segments(latest(spark, folder), k)
+    return models.listing_segments(latest(spark, folder, *MODEL_COLUMNS), k)
 
 
 def price_regressor(spark, folder):
-    return models.fair_price(latest(spark, folder))
+    return models.fair_price(latest(spark, folder, *MODEL_COLUMNS))
 
 
 def review_summary_classifier(spark, folder):
-    return models.review_summary_predictions(latest(spark, folder))
+    return models.review_summary_predictions(latest(spark, folder, *MODEL_COLUMNS))
