@@ -134,8 +134,8 @@ def catalog_growth(clean: DataFrame, exports: DataFrame) -> DataFrame:
 
 def stale_listings(latest: DataFrame, exports: DataFrame, days: int = 30) -> DataFrame:
     """Listings whose newest crawl is more than ``days`` older than the newest export."""
-    reference = exports.select(F.max("exported_at")).scalar()
-    age = F.unix_micros(reference.cast("timestamp")) - F.unix_micros(F.col("exported_at").cast("timestamp"))
-    return (latest.where(F.col("exported_at") < reference - F.make_dt_interval(F.lit(days)))
+    newest_crawl = exports.select(F.max("exported_at")).scalar()
+    age = F.unix_micros(newest_crawl.cast("timestamp")) - F.unix_micros(F.col("exported_at").cast("timestamp"))
+    return (latest.where(F.col("exported_at") < newest_crawl - F.make_dt_interval(F.lit(days)))
                   .select(*KEY, F.col("exported_at").alias("last_seen"),
                           F.floor(age / F.lit(86_400_000_000)).cast("bigint").alias("days_unseen")))
