@@ -13,15 +13,21 @@ def export_lateness(exports: DataFrame) -> DataFrame:
     """Delivery lag, out-of-order arrival and re-delivery flags per export.
 
     ``out_of_order``: an export delivered strictly earlier has a strictly later crawl time. That is
-    a running maximum of ``exported_at`` over delivery order, taken over strictly earlier delivery
-    times (ties in ``delivered_at`` never count).
+    a running maximum of ``exported_at`` over strictly earlier delivery times. It runs per delivery
+    day over one row per distinct delivery time, and a one-row-per-day table carries the maximum of
+    all earlier days, so no task sees more than one day of deliveries.
     """
     lag = F.floor((F.unix_micros(F.col("delivered_at").cast("timestamp"))
                    - F.unix_micros(F.col("exported_at").cast("timestamp"))) / F.lit(1_000_000))
-    per_time = exports.groupBy("delivered_at").agg(F.max("exported_at").alias("_latest_crawl"))
-    before = Window.orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per distinct delivery time: the running maximum spans delivery times, not records.
-    earlier = per_time.withColumn("_earlier_max", F.max("_latest_crawl").over(before)).drop("_latest_crawl")
+    per_time = (exports.groupBy("delivered_at").agg(F.max("exported_at").alias("_latest_crawl"))
+                .withColumn("_day", F.to_date("delivered_at")))
+    before = Window.partitionBy("_day").orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
+    within = per_time.withColumn("_within_max", F.max("_latest_crawl").over(before))
+    days = per_time.groupBy("_day").agg(F.max("_latest_crawl").alias("_day_max"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = days.select("_day", F.max("_day_max").over(earlier_days).alias("_carry"))
+    earlier = (within.join(carry, "_day", "left")
+               .select("delivered_at", F.greatest("_within_max", "_carry").alias("_earlier_max")))
     first = counted_exports(exports).select("export_id", F.lit(False).alias("_counted_false"))
     return (exports.join(earlier, "delivered_at", "left")
                    .join(first, "export_id", "left")
