@@ -13,30 +13,41 @@ from pyspark.sql import functions as F
 from shelfline.plans.workspace import checkpoint_root
 
 
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node``, ``component``: the smallest node of its connected component.
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``node``, ``component``: the smallest node name of its connected component.
-
-    Min-label propagation: every round each node takes the smallest label among itself and its
-    neighbours, until no label changes. ``edges`` has columns ``src`` and ``dst`` (undirected).
+    ``edges`` has columns ``src`` and ``dst`` (undirected). Large-star and small-star steps take turns:
+    the first ties a node's larger neighbours to its smallest one, the second its smaller neighbours.
+    The number of rounds grows with the logarithm of the longest chain; the loop ends when a round
+    changes no edge. Minima are combined before each shuffle, and nodes with many neighbours are
+    joined, never gathered.
     """
     checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "component")
-        candidate = (labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component")))
-        changed = (candidate.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = candidate.checkpoint()
-        if not changed:
+    u, v, low = F.col("u"), F.col("v"), F.col("low")
+    pairs = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
+    state = _edge_state(pairs)
+    while True:
+        both = pairs.unionByName(pairs.select(v.alias("u"), u.alias("v")))
+        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low"))
+        large = both.join(smallest, "u").where(v > u).select(v.alias("u"), low.alias("v")).distinct().checkpoint()
+        smallest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(smallest, "u").where(v != low).select(v.alias("u"), low.alias("v"))
+        pairs = small.unionByName(smallest.select("u", low.alias("v"))).distinct().checkpoint()
+        before, state = state, _edge_state(pairs)
+        if state == before:
             break
-    return labels
+    return (nodes.join(pairs.withColumnRenamed("u", "node"), "node", "left")
+            .select("node", F.coalesce("v", "node").alias("component")))
+
+
+def _edge_state(pairs: DataFrame) -> tuple:
+    """The number of edges and a checksum of them."""
+    return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tolerance: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+                      tolerance: float = 1e-10) -> DataFrame:
     """Stationary PageRank with uniform teleport over all nodes.
 
     ``edges``: ``src``, ``dst``, ``w`` (directed; add both directions for an undirected graph).
@@ -52,7 +63,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     ranks = (nodes.select("node").join(has_out, "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("score")).checkpoint())
-    for _ in range(max_rounds):
+    while True:
         dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         flow = (shares.join(ranks.select(F.col("node").alias("src"), "score"), "src")
                 .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("inflow")))
@@ -64,6 +75,6 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         new = new.checkpoint()
         delta = new.select(F.sum(F.abs(F.col("new_score") - F.col("score")))).first()[0]
         ranks = new.select("node", "has_out", F.col("new_score").alias("score"))
-        if delta < tolerance:
+        if delta is None or delta < tolerance:
             break
     return ranks.select("node", "score")

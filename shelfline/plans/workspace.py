@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder that ``spark.checkpoint.dir`` names, which driver and executors must share.
 
-    When the session names none (a local session), a private folder is created and registered as
-    the checkpoint directory, so ``DataFrame.checkpoint()`` works too.
+    A session without that setting gets a folder beside its managed tables, since executors write
+    those too. The folder is set as the checkpoint folder, so ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="shelfline-checkpoints-")
-        sc.setCheckpointDir(current)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.removeprefix("file:")
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run of a job."""
-    path = os.path.join(checkpoint_root(spark), "shelfline", purpose, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root; whatever writes there creates it."""
+    return f"{checkpoint_root(spark)}/shelfline/{purpose}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of a DataFrame, written once as a Parquet table in the shared folder and read back.
+
+    This cuts the lineage, survives lost executors, and gives the optimizer the table's real size.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
