@@ -32,8 +32,8 @@ from shelfline.plans.workspace import staged
 
 #: Hash ranges that the suffix filter counts.
 RANGES = 16
-#: Rounds in which sets that share an n-gram are compared with one common partner.
-PARTNER_ROUNDS = 4
+#: Common partners with which the sets that share an n-gram are first compared.
+PARTNERS = 3
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -117,10 +117,32 @@ def _may_link(similarity: Fraction) -> Column:
     needed = F.ceil((na + nb) * (s / (1 + s)))
     length = F.least(na, nb) >= F.greatest(na, nb) * s
     position = F.least(na - F.col("a.place"), nb - F.col("b.place")) >= needed
-    apart = F.aggregate(F.zip_with("a.ranges", "b.ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
+    apart = F.lit(0)
+    for i in range(RANGES):
+        apart = apart + F.abs(F.get("a.ranges", F.lit(i)) - F.get("b.ranges", F.lit(i)))
     return length & position & (apart <= na + nb - 2 * needed)
 
 
+def _pairs(first: DataFrame, second: DataFrame, also: Column, similarity: Fraction) -> DataFrame:
+    """``src, dst``: every pair of different sets that share a prefix n-gram and may link, once."""
+    a, b = first.alias("a"), second.alias("b")
+    pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.set_id") != F.col("b.set_id"))
+                   & also & _may_link(similarity))
+    return pairs.select(F.least("a.set_id", "b.set_id").alias("src"),
+                        F.greatest("a.set_id", "b.set_id").alias("dst")).distinct()
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    """``set_id, label``: sets with one label are connected, though connected sets may have several labels.
+
+    The label is the smallest set within two links, which joins the stars around common partners.
+    """
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
+    reached = both.join(low.withColumnRenamed("src", "dst"), "dst").select("src", "low").unionByName(low)
+    return reached.groupBy(F.col("src").alias("set_id")).agg(F.min("low").alias("label"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
     first = sets.select(F.col("set_id").alias("src"), F.col("grams").alias("src_grams"))
@@ -158,28 +180,18 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
     sets = sets.mapInPandas(_full_sets(words), "set_id bigint, grams array<bigint>")
     sets = staged(sets.join(ranges.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram_full_sets")
 
-    nodes = ranges.select(F.col("set_id").alias("node"))
-    links = None
-    labels = nodes.withColumn("component", F.col("node"))
-    for turn in range(PARTNER_ROUNDS + 1):
-        labelled = entries.join(labels.withColumnRenamed("node", "set_id"), "set_id")
-        open_grams = labelled.groupBy("gram").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("partner")).where("low < high")
-        a, b = labelled.alias("a"), labelled.alias("b")
-        if turn < PARTNER_ROUNDS:
-            a = labelled.join(open_grams.select("gram", F.col("partner").alias("set_id")), ["gram", "set_id"]).alias("a")
-            one_way = F.col("a.set_id") != F.col("b.set_id")
-        else:
-            a = labelled.join(open_grams.select("gram"), "gram", "left_semi").alias("a")
-            one_way = F.col("a.set_id") < F.col("b.set_id")
-        pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & one_way
-                       & (F.col("a.component") != F.col("b.component")) & _may_link(ratio))
-        pairs = pairs.select(F.least("a.set_id", "b.set_id").alias("src"),
-                             F.greatest("a.set_id", "b.set_id").alias("dst")).distinct()
-        found = _verified(pairs, sets, ratio)
-        links = staged(found if links is None else found.unionByName(links), "ngram_links")
-        labels = staged(connected_components(nodes, links), "ngram_labels")
+    entries = staged(entries, "ngram_entries")
+    partner = [F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))) for turn in range(PARTNERS)]
+    partners = entries.groupBy("gram").agg(F.array_distinct(F.array(*partner)).alias("partners"))
+    partners = entries.join(partners.select("gram", F.explode("partners").alias("set_id")), ["gram", "set_id"])
+    near = staged(_verified(_pairs(partners, entries, F.lit(True), ratio), sets, ratio), "ngram_links")
+
+    labelled = entries.join(_labels(near), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    several = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    labelled = labelled.join(several.select("gram"), "gram", "left_semi")
+    apart = (F.col("a.label") != F.col("b.label")) & (F.col("a.set_id") < F.col("b.set_id"))
+    far = staged(_verified(_pairs(labelled, labelled, apart, ratio), sets, ratio), "ngram_links")
+    labels = staged(connected_components(ranges.select(F.col("set_id").alias("node")), near.unionByName(far)), "ngram_labels")
 
     lowest = sketched.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
     lowest = lowest.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
