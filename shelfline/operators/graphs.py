@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         both = pairs.unionByName(pairs.select(v.alias("u"), u.alias("v")))
         smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low"))
-        large = both.join(smallest, "u").where(v > u).select(v.alias("u"), low.alias("v")).distinct().checkpoint()
+        large = both.join(smallest, "u").where(v > u).select(v.alias("u"), low.alias("v")).distinct()
         smallest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(smallest, "u").where(v != low).select(v.alias("u"), low.alias("v"))
         pairs = small.unionByName(smallest.select("u", low.alias("v"))).distinct().checkpoint()
