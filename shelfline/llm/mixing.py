@@ -103,7 +103,8 @@ def mix_sources(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",), shar
 
     turns = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), take), lambda x: x["words"] > 0)
     taken = F.aggregate("turns", F.lit(0).cast("long"), lambda total, x: total + x["words"])
-    mixed = summed.select("kept", "size", "source_size", "target", turns.alias("turns")).select(
-        "kept", "size", "source_size", "target", taken.alias("taken"), F.col("turns.position").alias("positions"))
-    return (mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    mixed = summed.select("kept", "draw", "size", "source_size", "target", turns.alias("turns")).select(
+        "kept", "draw", "size", "source_size", "target", taken.alias("taken"), F.col("turns.position").alias("positions"))
+    # The hash spreads documents of one moment, or of none, over several tasks.
+    return (mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "draw")
             .select("kept.*", "size", "source_size", "target", "taken", "positions").drop("_"))
