@@ -26,3 +26,10 @@ def parse_release_date(c: Column) -> Column:
 def is_invalid_date(c: Column) -> Column:
     """True for a present date text that does not parse."""
     return c.isNotNull() & parse_release_date(c).isNull()
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one wall-clock time to another, whatever the session's time zone is."""
+    gap = end - start
+    return (F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
+            + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap))

@@ -12,7 +12,9 @@ def whole_number(c: Column) -> Column:
     """BIGINT when the text is a whole number in range, else NULL."""
     exact = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,18)"))
     approx = c.try_cast("double")
-    whole = (exact == F.floor(exact)) & (approx == F.floor(approx))
+    # Decimals keep 18 places, so the digits after a plain number's point are read as text.
+    no_fraction = c.rlike(r"[eE]") | c.rlike(r"^[+-]?\d*\.?0*\z")
+    whole = no_fraction & (exact == F.floor(exact)) & (approx == F.floor(approx))
     return F.when(whole, exact.try_cast("bigint"))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.listings import KEY, counted_exports, latest_rows, with_listing_key
-from shelfline.operators.sequences import global_row_number, running_count, with_neighbour
+from shelfline.functions.dates import seconds_between
+from shelfline.operators.sequences import running_count, running_sum, with_neighbour
 
 CRAWL_ORDER = ["exported_at", "export_id"]
 ROW_ORDER = ["exported_at", "line_no", "export_id"]
@@ -111,8 +112,8 @@ def merge_versions(history: DataFrame, new_rows: DataFrame, all_rows: DataFrame,
 
 def catalog_growth(clean: DataFrame, exports: DataFrame) -> DataFrame:
     """Per counted export in crawl order: listings, new listings and listings gone since the last."""
-    counted = global_row_number(counted_exports(exports).select("export_id", "exported_at"),
-                                CRAWL_ORDER, "seq")
+    counted = running_sum(counted_exports(exports).select("export_id", "exported_at"), [], CRAWL_ORDER,
+                          F.lit(1), F.to_date("exported_at"), "seq")
     pairs = (with_listing_key(clean.select("export_id", "url"))
              .where(F.col("listing_id").isNotNull())
              .select("export_id", *KEY).distinct()
@@ -135,7 +136,7 @@ def catalog_growth(clean: DataFrame, exports: DataFrame) -> DataFrame:
 def stale_listings(latest: DataFrame, exports: DataFrame, days: int = 30) -> DataFrame:
     """Listings whose newest crawl is more than ``days`` older than the newest export."""
     newest_crawl = exports.select(F.max("exported_at")).scalar()
-    age = F.unix_micros(newest_crawl.cast("timestamp")) - F.unix_micros(F.col("exported_at").cast("timestamp"))
+    age = seconds_between(F.col("exported_at"), newest_crawl)
     return (latest.where(F.col("exported_at") < newest_crawl - F.make_dt_interval(F.lit(days)))
                   .select(*KEY, F.col("exported_at").alias("last_seen"),
-                          F.floor(age / F.lit(86_400_000_000)).cast("bigint").alias("days_unseen")))
+                          F.floor(age / 86_400).cast("bigint").alias("days_unseen")))

@@ -20,7 +20,6 @@ from shelfline.operators.listings import KEY
 
 # Share of listings (by key hash) held out from training.
 HOLDOUT_SHARE = 0.2
-VOCAB_SIZE = 256
 
 
 def holdout_flag(share: float = HOLDOUT_SHARE) -> Column:
@@ -28,7 +27,7 @@ def holdout_flag(share: float = HOLDOUT_SHARE) -> Column:
 
 
 def _list_vectors(columns: list[str]) -> list[CountVectorizer]:
-    return [CountVectorizer(inputCol=c, outputCol=f"{c}_vec", binary=True, vocabSize=VOCAB_SIZE, minDF=2.0)
+    return [CountVectorizer(inputCol=c, outputCol=f"{c}_vec", binary=True, vocabSize=2**31 - 1, minDF=1.0)
             for c in columns]
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.dates import seconds_between
 from shelfline.operators.listings import counted_exports
-from shelfline.operators.sequences import global_row_number
+from shelfline.operators.sequences import running_sum
 
 
 def export_lateness(exports: DataFrame) -> DataFrame:
@@ -17,8 +18,7 @@ def export_lateness(exports: DataFrame) -> DataFrame:
     day over one row per distinct delivery time, and a one-row-per-day table carries the maximum of
     all earlier days, so no task sees more than one day of deliveries.
     """
-    lag = F.floor((F.unix_micros(F.col("delivered_at").cast("timestamp"))
-                   - F.unix_micros(F.col("exported_at").cast("timestamp"))) / F.lit(1_000_000))
+    lag = F.floor(seconds_between(F.col("exported_at"), F.col("delivered_at")))
     per_time = (exports.groupBy("delivered_at").agg(F.max("exported_at").alias("_latest_crawl"))
                 .withColumn("_day", F.to_date("delivered_at")))
     before = Window.partitionBy("_day").orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -37,8 +37,7 @@ def export_lateness(exports: DataFrame) -> DataFrame:
 
 
 def load_run_summary(runs: DataFrame) -> DataFrame:
-    seconds = (F.unix_micros(F.col("finished_at").cast("timestamp"))
-               - F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(1_000_000.0)
+    seconds = seconds_between(F.col("started_at"), F.col("finished_at")).cast("double")
     return runs.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("status") == "failed").alias("failures"),
@@ -56,6 +55,6 @@ def pending_exports(exports: DataFrame, runs: DataFrame) -> DataFrame:
         F.max_by("status", F.struct("attempt", "started_at")).alias("last_status"))
     todo = (exports.join(per_export, "export_id", "left")
                    .where(~F.coalesce(F.col("_done"), F.lit(False))))
-    numbered = global_row_number(todo, ["delivered_at", "export_id"], "seq")
+    numbered = running_sum(todo, [], ["delivered_at", "export_id"], F.lit(1), F.to_date("delivered_at"), "seq")
     return numbered.select(F.col("seq").cast("bigint").alias("seq"), "export_id", "file_name", "delivered_at",
                            F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_status")

@@ -63,21 +63,3 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: Column,
     return (d.join(offsets, [*keys, seg], "left")
              .withColumn(name, F.col("_offset") + F.col("_local"))
              .drop("_local", "_offset", "_value", seg))
-
-
-def global_row_number(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
-    """1-based position of each row in ``order`` across the whole DataFrame.
-
-    The rows are range-partitioned on ``order`` and numbered per partition; partition offsets come
-    from one count per partition, so no single task sorts the whole table.
-    """
-    ranged = df.repartitionByRange(*[F.col(c) for c in order]).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*[F.col(c) for c in order])))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    return (local.join(F.broadcast(offsets), "_part")
-                 .withColumn(name, F.col("_offset") + F.col("_local"))
-                 .drop("_part", "_local", "_offset"))

@@ -14,7 +14,7 @@ from shelfline.functions.dates import parse_release_date
 from shelfline.functions.lists import LIST_COLUMNS, split_list
 from shelfline.functions.numbers import whole_number_or_fail
 from shelfline.functions.prices import is_free, parse_price
-from shelfline.functions.reviews import parse_review
+from shelfline.functions.reviews import is_scored, is_sparse, parse_review
 from shelfline.functions.sink_text import encode_array_text
 from shelfline.operators import (analytics, graphs, history, listings, models, names, quality,
                                  rules, runs, sketches)
@@ -77,8 +77,7 @@ def _review_rows(spark, folder, which: str) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(c).alias("review_column"), F.col(c).alias("text")) for c in REVIEW_COLUMNS])
     rows = kept(spark, folder).select(*RAW_KEYS, F.inline(cells)).where(F.col("text").isNotNull())
     parsed = rows.withColumn("r", parse_review(F.col("text")))
-    is_sparse = F.col("r.summary") == "Insufficient reviews"
-    matched = parsed.where(F.col("r").isNotNull() & (is_sparse if which == "sparse" else ~is_sparse))
+    matched = parsed.where(is_sparse(F.col("text")) if which == "sparse" else is_scored(F.col("text")))
     return matched.select(*RAW_KEYS, "review_column", F.col("r.summary").alias("summary"),
                           F.col("r.count").alias("count"), F.col("r.positive_pct").alias("positive_pct"))
 

@@ -40,6 +40,16 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def _with_export(records: DataFrame, exports: DataFrame) -> DataFrame:
+    """Add each record's export columns; a record that arrives before its export fails the batch.
+
+    Nothing of that batch is committed, so a restart with the complete exports table loads it.
+    """
+    joined = records.join(exports, "export_id", "left")
+    unknown = F.raise_error(F.concat(F.lit("records of an unknown export: "), F.col("export_id").cast("string")))
+    return joined.where(F.when(F.col("exported_at").isNull(), unknown.cast("boolean")).otherwise(F.lit(True)))
+
+
 def clean_append(stream: DataFrame, exports: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Clean arriving records and append them to a history folder partitioned by export.
 
@@ -47,7 +57,7 @@ def clean_append(stream: DataFrame, exports: DataFrame, sink: str, checkpoint: s
     batch is committed) rather than being skipped.
     """
     cleaned = clean_steps(missing_tokens_to_null(stream, RAW_TEXT_COLUMNS))
-    timed = cleaned.join(F.broadcast(exports.select("export_id", "exported_at")), "export_id")
+    timed = _with_export(cleaned, exports.select("export_id", "exported_at"))
     writer = timed.writeStream.format("parquet").option("path", sink).partitionBy("export_id").outputMode("append")
     return _run(writer, checkpoint)
 
@@ -61,8 +71,8 @@ def dedup_append(stream: DataFrame, exports: DataFrame, sink: str, checkpoint: s
     dropped whole.
     """
     counted = counted_exports(exports).select("export_id")
-    meta = exports.select("export_id", "file_name", "exported_at").join(counted, "export_id", "left_semi")
-    tagged = stream.join(F.broadcast(meta), "export_id")
+    known = _with_export(stream, exports.select("export_id", "file_name", "exported_at"))
+    tagged = known.join(counted, "export_id", "left_semi")
     unique = tagged.dropDuplicates(["file_name", "exported_at", "line_no"])
     writer = (unique.drop("file_name", "exported_at").writeStream.format("parquet")
               .option("path", sink).outputMode("append"))
@@ -78,7 +88,7 @@ def latest_state(stream: DataFrame, exports: DataFrame, changes: str, checkpoint
     overwrites a newer crawl, whatever the arrival order.
     """
     cleaned = clean_steps(missing_tokens_to_null(stream, RAW_TEXT_COLUMNS))
-    timed = cleaned.join(F.broadcast(exports.select("export_id", "exported_at")), "export_id")
+    timed = _with_export(cleaned, exports.select("export_id", "exported_at"))
     keyed = with_listing_key(timed).where(F.col("listing_id").isNotNull())
     head = [*KEY, "exported_at", "export_id", "line_no"]
     kept = ["url", "types", "name", "original_price", "discount_price", "is_free", "all_review_summary",
@@ -136,11 +146,11 @@ def price_changes(stream: DataFrame, exports: DataFrame, observed: str, events:
     overwrites just those bucket folders. A late export that falls between two crawls therefore
     splits their event, and events it invalidates disappear.
     """
-    counted = counted_exports(exports).select("export_id", "exported_at")
+    counted = counted_exports(exports).select("export_id")
     cleaned = clean_steps(missing_tokens_to_null(stream, RAW_TEXT_COLUMNS))
-    keyed = (with_listing_key(cleaned.select("export_id", "line_no", "url", "original_price"))
-             .where(F.col("listing_id").isNotNull())
-             .join(F.broadcast(counted), "export_id"))
+    keyed = _with_export(with_listing_key(cleaned.select("export_id", "line_no", "url", "original_price"))
+                         .where(F.col("listing_id").isNotNull()), exports.select("export_id", "exported_at"))
+    keyed = keyed.join(counted, "export_id", "left_semi")
     bucket = F.pmod(F.xxhash64(*KEY), F.lit(EVENT_BUCKETS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

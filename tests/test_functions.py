@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import is_invalid_date, parse_release_date
+from shelfline.functions.dates import is_invalid_date, parse_release_date, seconds_between
 from shelfline.functions.keys import listing_id, listing_kind
 from shelfline.functions.lists import split_list
 from shelfline.functions.numbers import is_not_whole, whole_number
@@ -144,3 +144,18 @@ def test_whole_number_failure_raises(spark, value):
     from shelfline.functions.numbers import whole_number_or_fail
     with pytest.raises(Exception, match="not a whole number"):
         one_column(spark, [value]).select(whole_number_or_fail(F.col("v"))).collect()
+
+
+def test_long_fractions_are_not_whole(spark):
+    texts = ["54", "54.0", "1.0000000000000000001", "1.5", "5.4e1", "-3.", "."]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(whole_number(F.col("t"))).collect()
+    assert [r[0] for r in got] == [54, 54, None, None, 54, -3, None]
+
+
+def test_seconds_between_ignores_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    gap = spark.sql("SELECT timestamp_ntz'2026-03-08 00:30:00' AS a, timestamp_ntz'2026-03-08 03:30:00.5' AS b").select(
+        seconds_between(F.col("a"), F.col("b"))).first()[0]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert float(gap) == 10800.5

@@ -5,7 +5,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.sequences import global_row_number, running_count, with_neighbour
+from shelfline.operators.runs import pending_exports
+from shelfline.operators.sequences import running_count, with_neighbour
 
 
 def _rows(n=400, keys=5, seed=3):
@@ -35,8 +36,14 @@ def test_running_count_matches_window_sum(spark):
     assert sorted(got.select("k", "t", "n").collect()) == sorted(expected.collect())
 
 
-def test_global_row_number_is_dense_and_ordered(spark):
-    df = spark.createDataFrame([(i % 7, i) for i in range(300)], "a long, b long")
-    got = global_row_number(df, ["a", "b"], "seq").orderBy("seq").collect()
-    assert [r.seq for r in got] == list(range(1, 301))
-    assert [(r.a, r.b) for r in got] == sorted((r.a, r.b) for r in got)
+def test_pending_exports_are_numbered_without_gaps(spark):
+    exports = spark.range(100_000).select(
+        F.col("id").alias("export_id"), F.lit("f").alias("file_name"),
+        F.timestamp_add("MINUTE", F.col("id").cast("int") * 7 % 500_000, F.lit("2026-01-01").cast("timestamp"))
+        .cast("timestamp_ntz").alias("delivered_at"))
+    runs = spark.createDataFrame([], "export_id long, attempt int, started_at timestamp_ntz, status string")
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        got = pending_exports(exports, runs).agg(F.min("seq"), F.max("seq"), F.count_distinct("seq"), F.count("seq")).first()
+        assert tuple(got) == (1, 100_000, 100_000, 100_000)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
