@@ -106,7 +106,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = staged(known.join(F.broadcast(sizes), "lang").where(draw < F.lit(TEXTS_PER_LANGUAGE) / F.col("texts"))
+    sample = staged(known.join(sizes, "lang").where(draw < F.lit(TEXTS_PER_LANGUAGE) / F.col("texts"))
                     .select("lang", "text"), "language_sample")
 
     def document_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
