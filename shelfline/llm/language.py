@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.sampling import draw
 from shelfline.plans.workspace import staged
 
 #: Hashed n-gram features.
@@ -100,14 +101,13 @@ def _cluster(rows: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Train on the columns ``text`` and ``lang``; rows with a null in either teach nothing.
 
-    Only a sample of about ``TEXTS_PER_LANGUAGE`` texts for each language is read in full. Each
-    language is clustered in a task of its own.
+    Only a sample of at most about ``TEXTS_PER_LANGUAGE`` distinct texts for each language is read in
+    full. Each language is clustered in a task of its own.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = staged(known.join(sizes, "lang").where(draw < F.lit(TEXTS_PER_LANGUAGE) / F.col("texts"))
-                    .select("lang", "text"), "language_sample")
+    sample = staged(known.join(sizes, "lang").where(draw("text") < F.lit(TEXTS_PER_LANGUAGE) / F.col("texts"))
+                    .select("lang", "text").distinct(), "language_sample")
 
     def document_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, texts = np.zeros(FEATURES, dtype=np.int64), 0

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.logistic import fit_logistic, sigmoid, with_constant
-from shelfline.plans.workspace import staged
+from shelfline.llm.sampling import draw
 
 HEURISTICS = ("wording", "sentences", "symbols", "capitals", "shouts", "bars", "lines", "words")
 BAD, SILENT, GOOD = 0, 1, 2
 FEATURES = 512
-#: About so many texts train the scorer; the votes of all texts are weighed.
+#: At most about so many distinct texts train the scorer; the votes of all texts are weighed.
 TRAINING_TEXTS = 8000
 #: Bytes turned into features at a time.
 PIECE = 1 << 20
@@ -95,22 +95,21 @@ def score_quality(documents: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text`` only. A null or blank text scores 0. Repeated rows each count.
     """
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("draw"))
+    texts = documents.select("doc_id", "text")
 
     @F.pandas_udf("string")
     def vote(some: pd.Series) -> pd.Series:
         return some.map(lambda text: "".join(map(str, heuristic_votes(text or ""))))
 
-    votes = staged(texts.select("draw", vote("text").alias("votes")), "quality_votes")
     # There are at most three votes to the power of the heuristics.
-    patterns = votes.groupBy("votes").count().orderBy("votes").toPandas()
+    patterns = texts.select(vote("text").alias("votes")).groupBy("votes").count().orderBy("votes").toPandas()
     if patterns.empty:
         return texts.select("doc_id", F.lit(0.0).alias("score"), F.lit(False).alias("keep"))
     table = np.array([[int(v) for v in row] for row in patterns["votes"]])
     likely = dict(zip(patterns["votes"], label_model(table, patterns["count"].to_numpy(dtype=float)), strict=True))
 
     part = TRAINING_TEXTS / int(patterns["count"].sum())
-    chosen = texts.where(F.pmod("draw", F.lit(1_000_000)) / 1_000_000 < part).select("text")
+    chosen = texts.where(draw("text") < part).select("text").distinct()
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.logistic import fit_logistic, sigmoid, with_constant
+from shelfline.llm.sampling import draw
 from shelfline.llm.word_hashes import distinct, word_hashes
 from shelfline.plans.workspace import staged
 
@@ -107,5 +108,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityChain) -> DataFrame:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
     """The documents with their labels, for about so many of the labelled ones, chosen by hash of the id."""
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < texts / max(1, labels.count())
+    chosen = draw("doc_id") < texts / max(1, labels.count())
     return documents.select("doc_id", "text").join(staged(labels.where(chosen), "label_sample"), "doc_id")
