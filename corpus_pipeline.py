@@ -26,22 +26,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near duplicates: the one with the smallest id."""
-    groups = near_duplicate_groups(docs)
-    spare = groups.where("NOT (component_id <=> doc_id)").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    spare, repeated = staged(spare, "spare_copies"), staged(repeated, "repeated_ids")
-    kept = docs.join(spare, docs["doc_id"].eqNullSafe(spare["doc_id"]), "left_anti")
-    single = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti")
-    several = kept.join(repeated, kept["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
-    return single.unionByName(several.dropDuplicates(["doc_id", "text"]))
+    """Keep one document of every group of near duplicates: the one with the smallest hash of id and text.
+
+    The hash tells documents apart that share an id or have none. Of repeated rows, one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed, id_column="_row").withColumnRenamed("doc_id", "_row")
+    spare = staged(groups.where("component_id != _row").select("_row").distinct(), "spare_copies")
+    repeated = staged(groups.groupBy("_row").count().where("count > 1").select("_row"), "repeated_rows")
+    kept = keyed.join(spare, "_row", "left_anti")
+    single, several = kept.join(repeated, "_row", "left_anti"), kept.join(repeated, "_row", "left_semi")
+    return single.unionByName(several.dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    leaks = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaks = staged(leaks.select("doc_id").distinct(), "leaked_ids")
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = find_contamination(texts, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaks = staged(leaks.select(F.col("doc_id").alias("text_key")).distinct(), "leaked_texts")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_key"], "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -136,7 +136,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages = texts.mapInPandas(
         _passages(packed), f"doc_id {doc_type}, first_word int, grams array<bigint>, passage array<bigint>")
     pairs = (passages.select("*", F.explode("grams").alias("gram")).drop("grams").join(seeds, "gram")
-             .dropDuplicates(["doc_id", "first_word", "item_id", "part"]).join(parts.drop("grams"), ["item_id", "part"]))
+             .drop("gram").distinct().join(parts.drop("grams"), ["item_id", "part"]))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
