@@ -5,8 +5,9 @@ links chain into groups. The join finds every link without comparing all pairs:
 
 * Documents with equal sets count once, however many copies there are.
 * Every set is ordered the same way, rare n-grams first, and only its prefix is joined: two sets that
-  link must share an n-gram there. Frequencies come from all documents, for the share of n-grams
-  (chosen by hash) that prefixes can reach; the other n-grams follow in hash order.
+  link must share an n-gram there. Frequencies come from all documents. They are counted in a table of
+  fixed size by hash; n-grams that share a place in it count together, which keeps the order the same
+  for all sets.
 * Length, positional and suffix filters drop pairs that cannot link. The suffix filter compares how
   many n-grams of each hash range the two sets hold.
 * Sets that share an n-gram are first compared with a few common partners. Pairs that these links
@@ -32,6 +33,9 @@ from shelfline.plans.workspace import staged
 
 #: Hash ranges that the suffix filter counts.
 RANGES = 16
+#: The binary logarithm of the size of the frequency table, and how many of its places one row carries.
+PLACE_BITS = 20
+TOGETHER = 16
 #: Common partners with which the sets that share an n-gram are first compared.
 PARTNERS = 3
 
@@ -46,10 +50,33 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _sketches(words: int, similarity: Fraction, counted: float):
-    """For each text: set id, set size, the n-grams its prefix can need, and counts by hash range."""
-    limit = np.uint64(int(counted * 2**64) if counted < 1 else 2**64 - 1)
-    bounds = np.linspace(float(limit), 2.0**64, RANGES + 1)[1:-1].astype(np.uint64)
+def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
+    """How many documents hold the n-grams of each place in the frequency table, which is their upper bits."""
+    columns = [f"c{i}" for i in range(TOGETHER)]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(1 << PLACE_BITS, dtype=np.int64)
+        for batch in batches:
+            grams = [distinct(gram_hashes(hashes, words)) for hashes in word_hashes(batch["text"])]
+            held += np.bincount(_place(np.concatenate(grams)), minlength=len(held)) if grams else 0
+        rows = held.reshape(-1, TOGETHER)
+        used = np.flatnonzero(rows.any(axis=1))
+        yield pd.DataFrame(rows[used], columns=columns).assign(row=used)
+
+    counted = texts.select("text").mapInPandas(count, ", ".join(f"{c} bigint" for c in [*columns, "row"]))
+    total = counted.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
+    table = np.zeros(((1 << PLACE_BITS) // TOGETHER, TOGETHER), dtype=np.int64)
+    table[total["row"]] = total[columns]
+    return table.ravel()
+
+
+def _place(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+
+def _sketches(words: int, similarity: Fraction, frequencies):
+    """For each text: set id, set size, the prefix of its set, and how many n-grams each hash range has."""
+    bounds = np.arange(1, RANGES, dtype=np.uint64) * np.uint64(2**64 // RANGES)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -58,16 +85,14 @@ def _sketches(words: int, similarity: Fraction, counted: float):
                 grams = distinct(gram_hashes(hashes, words))
                 n, key = len(grams), _set_id(grams)
                 if key in seen or not n:
-                    rows.append((key, n, None, None, None))
+                    rows.append((key, n, None, None))
                     continue
                 seen.add(key)
-                below = int(np.searchsorted(grams, limit))
-                prefix = n - ceil(similarity * n) + 1
-                ranges = np.diff(np.searchsorted(grams, bounds), prepend=below, append=n)
-                rows.append((key, n, below, _signed(grams[: max(below, prefix)]), ranges.astype(np.int32)))
-            out = pd.DataFrame(rows, columns=["set_id", "n", "below", "grams", "ranges"])
-            out["below"] = out["below"].astype("Int32")
-            yield pd.concat([batch[["doc_id"]], out], axis=1)
+                rare_first = np.argsort(frequencies.value[_place(grams)], kind="stable")
+                prefix = grams[rare_first[: n - ceil(similarity * n) + 1]]
+                ranges = np.diff(np.searchsorted(grams, bounds), prepend=0, append=n)
+                rows.append((key, n, _signed(prefix), ranges.astype(np.int32)))
+            yield pd.concat([batch[["doc_id"]], pd.DataFrame(rows, columns=["set_id", "n", "prefix", "ranges"])], axis=1)
 
     return run
 
@@ -81,55 +106,41 @@ def _full_sets(words: int):
     return run
 
 
-def _prefixes(sketched: DataFrame, similarity: Fraction) -> DataFrame:
-    """``gram, set_id, n, place, ranges``: the prefix n-grams that at least two sets hold.
-
-    ``place`` is the n-gram's place in its set's order.
-    """
-    held = sketched.where("grams IS NOT NULL").select("set_id", "n", "below", F.posexplode("grams").alias("at", "gram"))
-    shared = held.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    found = held.join(shared, "gram").groupBy("set_id", "gram").agg(
-        *[F.first(c).alias(c) for c in ("n", "below", "at", "df")])
-    counted = F.col("at") < F.col("below")
-    entry = F.struct(F.when(counted, 0).otherwise(1).alias("part"), F.when(counted, F.col("df")).alias("df"),
-                     "gram", "at")
-    # N-grams of one set only come first in the order and join nothing.
-    by_set = found.groupBy("set_id").agg(
-        F.first("n").alias("n"), F.first("below").alias("below"),
-        F.sort_array(F.collect_list(entry)).alias("entries"), F.count(F.when(counted, 1)).alias("shared"))
-    single = F.col("below") - F.col("shared")
-    length = F.col("n") - F.ceil(F.lit(similarity.numerator) * F.col("n") / F.lit(similarity.denominator) - 1e-9) + 1
-    placed = by_set.select("set_id", "n", single.alias("single"), length.alias("length"),
-                           F.posexplode("entries").alias("rank", "entry"))
-    place = F.when(F.col("entry.part") == 0, F.col("single") + F.col("rank")).otherwise(F.col("entry.at"))
-    return placed.withColumn("place", place.cast("int")).where("place < length").select(
-        F.col("entry.gram").alias("gram"), "set_id", "n", "place")
-
-
-def _may_link(similarity: Fraction) -> Column:
-    """Length, positional and suffix filters on a pair of prefix entries ``a`` and ``b``.
-
-    The positional filter takes the n-gram as the first one in common; that holds for one entry of
-    every pair, so no link is lost.
-    """
+def _similar_sizes(similarity: Fraction) -> tuple[Column, Column]:
+    """Length and suffix filters on two sets ``a`` and ``b``, and how many n-grams they must share to link."""
     s = float(similarity) - 1e-9
     na, nb = F.col("a.n"), F.col("b.n")
     needed = F.ceil((na + nb) * (s / (1 + s)))
-    length = F.least(na, nb) >= F.greatest(na, nb) * s
-    position = F.least(na - F.col("a.place"), nb - F.col("b.place")) >= needed
     apart = F.lit(0)
     for i in range(RANGES):
         apart = apart + F.abs(F.get("a.ranges", F.lit(i)) - F.get("b.ranges", F.lit(i)))
-    return length & position & (apart <= na + nb - 2 * needed)
+    return (F.least(na, nb) >= F.greatest(na, nb) * s) & (apart <= na + nb - 2 * needed), needed
+
+
+def _partner_pairs(entries: DataFrame, sizes: DataFrame, similarity: Fraction) -> DataFrame:
+    """``src, dst``: every set with the common partners of its prefix n-grams, where the two may link."""
+    partner = [F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))) for turn in range(PARTNERS)]
+    partners = entries.groupBy("gram").agg(F.array_distinct(F.array(*partner)).alias("partners"))
+    pairs = entries.select("gram", "set_id").join(partners, "gram").select("set_id", F.explode("partners").alias("other"))
+    pairs = pairs.where("set_id != other").select(
+        F.least("set_id", "other").alias("src"), F.greatest("set_id", "other").alias("dst")).distinct()
+    a, b = sizes.alias("a"), sizes.alias("b")
+    return (pairs.join(a, F.col("src") == F.col("a.set_id")).join(b, F.col("dst") == F.col("b.set_id"))
+            .where(_similar_sizes(similarity)[0]).select("src", "dst"))
+
 
+def _other_pairs(labelled: DataFrame, similarity: Fraction) -> DataFrame:
+    """``src, dst``: every pair of sets with different labels that share a prefix n-gram and may link, once.
 
-def _pairs(first: DataFrame, second: DataFrame, also: Column, similarity: Fraction) -> DataFrame:
-    """``src, dst``: every pair of different sets that share a prefix n-gram and may link, once."""
-    a, b = first.alias("a"), second.alias("b")
-    pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.set_id") != F.col("b.set_id"))
-                   & also & _may_link(similarity))
-    return pairs.select(F.least("a.set_id", "b.set_id").alias("src"),
-                        F.greatest("a.set_id", "b.set_id").alias("dst")).distinct()
+    The positional filter takes the n-gram as the first one in common; that holds for one entry of
+    every pair, so no link is lost.
+    """
+    a, b = labelled.alias("a"), labelled.alias("b")
+    similar, needed = _similar_sizes(similarity)
+    position = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= needed
+    pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.set_id") < F.col("b.set_id"))
+                   & (F.col("a.label") != F.col("b.label")) & similar & position)
+    return pairs.select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct()
 
 
 def _labels(links: DataFrame) -> DataFrame:
@@ -163,35 +174,31 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
     N-grams are compared by 64-bit hashes. Other columns of the input are not read.
     """
     ratio = Fraction(str(similarity))
-    counted = min(1.0, 1.75 * (1 - similarity))
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    frequencies = documents.sparkSession.sparkContext.broadcast(_frequencies(texts, words))
     sketched = staged(texts.mapInPandas(
-        _sketches(words, ratio, counted),
-        f"doc_id {id_type}, set_id bigint, n int, below int, grams array<bigint>, ranges array<int>"), "ngram_sets")
-
-    entries = staged(_prefixes(sketched, ratio), "ngram_prefixes")
-    ranges = (sketched.where("ranges IS NOT NULL").join(entries.select("set_id").distinct(), "set_id", "left_semi")
-              .groupBy("set_id").agg(F.first("ranges").alias("ranges"), F.min("doc_id").alias("doc_id")))
-    ranges = staged(ranges, "ngram_ranges")
-    entries = entries.join(ranges.select("set_id", "ranges"), "set_id")
-    holders = ranges.select("doc_id").distinct()
+        _sketches(words, ratio, frequencies),
+        f"doc_id {id_type}, set_id bigint, n int, prefix array<bigint>, ranges array<int>"), "ngram_sets")
+
+    prefixes = sketched.where("prefix IS NOT NULL").select("set_id", F.posexplode("prefix").alias("place", "gram")).distinct()
+    prefixes = staged(prefixes, "ngram_prefixes")
+    shared = prefixes.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    entries = staged(prefixes.join(shared.select("gram"), "gram"), "ngram_entries")
+    sizes = (sketched.where("ranges IS NOT NULL").join(entries.select("set_id").distinct(), "set_id", "left_semi")
+             .groupBy("set_id").agg(F.first("n").alias("n"), F.first("ranges").alias("ranges"), F.min("doc_id").alias("doc_id")))
+    sizes = staged(sizes, "ngram_sizes")
+    holders, sizes = sizes.select("doc_id").distinct(), sizes.drop("doc_id")
     sets = texts.join(holders, texts["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi").select("text")
     sets = sets.mapInPandas(_full_sets(words), "set_id bigint, grams array<bigint>")
-    sets = staged(sets.join(ranges.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram_full_sets")
-
-    entries = staged(entries, "ngram_entries")
-    partner = [F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))) for turn in range(PARTNERS)]
-    partners = entries.groupBy("gram").agg(F.array_distinct(F.array(*partner)).alias("partners"))
-    partners = entries.join(partners.select("gram", F.explode("partners").alias("set_id")), ["gram", "set_id"])
-    near = staged(_verified(_pairs(partners, entries, F.lit(True), ratio), sets, ratio), "ngram_links")
+    sets = staged(sets.join(sizes.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram_full_sets")
 
+    near = staged(_verified(_partner_pairs(entries, sizes, ratio), sets, ratio), "ngram_links")
     labelled = entries.join(_labels(near), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     several = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    labelled = labelled.join(several.select("gram"), "gram", "left_semi")
-    apart = (F.col("a.label") != F.col("b.label")) & (F.col("a.set_id") < F.col("b.set_id"))
-    far = staged(_verified(_pairs(labelled, labelled, apart, ratio), sets, ratio), "ngram_links")
-    labels = staged(connected_components(ranges.select(F.col("set_id").alias("node")), near.unionByName(far)), "ngram_labels")
+    labelled = labelled.join(several.select("gram"), "gram", "left_semi").join(sizes, "set_id")
+    far = staged(_verified(_other_pairs(labelled, ratio), sets, ratio), "ngram_links")
+    labels = staged(connected_components(sizes.select(F.col("set_id").alias("node")), near.unionByName(far)), "ngram_labels")
 
     lowest = sketched.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
     lowest = lowest.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
