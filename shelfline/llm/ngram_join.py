@@ -143,17 +143,6 @@ def _other_pairs(labelled: DataFrame, similarity: Fraction) -> DataFrame:
     return pairs.select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct()
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    """``set_id, label``: sets with one label are connected, though connected sets may have several labels.
-
-    The label is the smallest set within two links, which joins the stars around common partners.
-    """
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
-    reached = both.join(low.withColumnRenamed("src", "dst"), "dst").select("src", "low").unionByName(low)
-    return reached.groupBy(F.col("src").alias("set_id")).agg(F.min("low").alias("label"))
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
     first = sets.select(F.col("set_id").alias("src"), F.col("grams").alias("src_grams"))
@@ -194,11 +183,13 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
     sets = staged(sets.join(sizes.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram_full_sets")
 
     near = staged(_verified(_partner_pairs(entries, sizes, ratio), sets, ratio), "ngram_links")
-    labelled = entries.join(_labels(near), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    nodes = sizes.select(F.col("set_id").alias("node"))
+    labels = staged(connected_components(nodes, near).toDF("set_id", "label"), "ngram_labels")
+    labelled = entries.join(labels, "set_id")
     several = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     labelled = labelled.join(several.select("gram"), "gram", "left_semi").join(sizes, "set_id")
     far = staged(_verified(_other_pairs(labelled, ratio), sets, ratio), "ngram_links")
-    labels = staged(connected_components(sizes.select(F.col("set_id").alias("node")), near.unionByName(far)), "ngram_labels")
+    labels = staged(connected_components(nodes, near.unionByName(far)), "ngram_labels")
 
     lowest = sketched.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
     lowest = lowest.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
