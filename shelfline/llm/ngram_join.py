@@ -143,14 +143,22 @@ def _other_pairs(labelled: DataFrame, similarity: Fraction) -> DataFrame:
     return pairs.select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs whose full sets reach the similarity."""
+def _verified(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+    """The pairs whose full sets reach the similarity; only texts of paired sets are read."""
+    pairs = staged(pairs, "ngram_pairs")
+    paired = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
+    holders = sizes.join(paired, "set_id", "left_semi").select("doc_id").distinct()
+    sets = texts.join(holders, texts["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi").select("text")
+    sets = sets.mapInPandas(_full_sets(words), "set_id bigint, grams array<bigint>")
+    sets = staged(sets.join(paired, "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram_full_sets")
+
     first = sets.select(F.col("set_id").alias("src"), F.col("grams").alias("src_grams"))
     second = sets.select(F.col("set_id").alias("dst"), F.col("grams").alias("dst_grams"))
     common = F.size(F.array_intersect("src_grams", "dst_grams"))
     union = F.size("src_grams") + F.size("dst_grams") - common
-    return (pairs.join(first, "src").join(second, "dst")
-            .where(common * similarity.denominator >= union * similarity.numerator).select("src", "dst"))
+    verified = (pairs.join(first, "src").join(second, "dst")
+                .where(common * similarity.denominator >= union * similarity.numerator).select("src", "dst"))
+    return staged(verified, "ngram_links")
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: float = 0.8,
@@ -170,25 +178,19 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
         _sketches(words, ratio, frequencies),
         f"doc_id {id_type}, set_id bigint, n int, prefix array<bigint>, ranges array<int>"), "ngram_sets")
 
-    prefixes = sketched.where("prefix IS NOT NULL").select("set_id", F.posexplode("prefix").alias("place", "gram")).distinct()
-    prefixes = staged(prefixes, "ngram_prefixes")
+    different = staged(sketched.where("prefix IS NOT NULL").dropDuplicates(["set_id"]), "ngram_prefixes")
+    prefixes = different.select("set_id", F.posexplode("prefix").alias("place", "gram"))
     shared = prefixes.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     entries = staged(prefixes.join(shared.select("gram"), "gram"), "ngram_entries")
-    sizes = (sketched.where("ranges IS NOT NULL").join(entries.select("set_id").distinct(), "set_id", "left_semi")
-             .groupBy("set_id").agg(F.first("n").alias("n"), F.first("ranges").alias("ranges"), F.min("doc_id").alias("doc_id")))
-    sizes = staged(sizes, "ngram_sizes")
-    holders, sizes = sizes.select("doc_id").distinct(), sizes.drop("doc_id")
-    sets = texts.join(holders, texts["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi").select("text")
-    sets = sets.mapInPandas(_full_sets(words), "set_id bigint, grams array<bigint>")
-    sets = staged(sets.join(sizes.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram_full_sets")
+    sizes = staged(different.drop("prefix").join(entries.select("set_id").distinct(), "set_id", "left_semi"), "ngram_sizes")
 
-    near = staged(_verified(_partner_pairs(entries, sizes, ratio), sets, ratio), "ngram_links")
+    near = _verified(_partner_pairs(entries, sizes, ratio), sizes, texts, words, ratio)
     nodes = sizes.select(F.col("set_id").alias("node"))
     labels = staged(connected_components(nodes, near).toDF("set_id", "label"), "ngram_labels")
     labelled = entries.join(labels, "set_id")
     several = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    labelled = labelled.join(several.select("gram"), "gram", "left_semi").join(sizes, "set_id")
-    far = staged(_verified(_other_pairs(labelled, ratio), sets, ratio), "ngram_links")
+    labelled = labelled.join(several.select("gram"), "gram", "left_semi").join(sizes.drop("doc_id"), "set_id")
+    far = _verified(_other_pairs(labelled, ratio), sizes, texts, words, ratio)
     labels = staged(connected_components(nodes, near.unionByName(far)), "ngram_labels")
 
     lowest = sketched.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
