@@ -8,8 +8,9 @@ links chain into groups. The join finds every link without comparing all pairs:
   link must share an n-gram there. Frequencies come from all documents. They are counted in a table of
   fixed size by hash; n-grams that share a place in it count together, which keeps the order the same
   for all sets.
-* Length, positional and suffix filters drop pairs that cannot link. The suffix filter compares how
-  many n-grams of each hash range the two sets hold.
+* Length, positional and suffix filters drop pairs that cannot link. The suffix filter compares in
+  which hash ranges the two sets hold an odd number of n-grams: each range that differs stands for an
+  n-gram that only one of them has.
 * Sets that share an n-gram are first compared with a few common partners. Pairs that these links
   already connect need no comparison, so a large group of near copies costs a few links per copy.
 
@@ -24,6 +25,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,16 @@ from shelfline.llm.word_hashes import distinct, gram_hashes, word_hashes
 from shelfline.operators.graphs import connected_components
 from shelfline.plans.workspace import staged
 
-#: Hash ranges that the suffix filter counts.
-RANGES = 16
+#: The binary logarithm of the number of hash ranges that the suffix filter compares, and how many fit in a number.
+RANGE_BITS = 9
+WORD = 64
 #: The binary logarithm of the size of the frequency table, and how many of its places one row carries.
 PLACE_BITS = 20
 TOGETHER = 16
 #: Common partners with which the sets that share an n-gram are first compared.
 PARTNERS = 3
+#: The binary logarithm of the size of the bitmap that marks the documents whose full sets are compared.
+MARK_BITS = 26
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -46,12 +51,11 @@ def _set_id(grams: np.ndarray) -> int:
     return int(((grams ^ places) * (places | np.uint64(1))).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _signed(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64)
+def _ranks(texts: DataFrame, words: int) -> np.ndarray:
+    """The rank of each place in the frequency table by the documents that hold its n-grams, in the upper bits.
 
-
-def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
-    """How many documents hold the n-grams of each place in the frequency table, which is their upper bits."""
+    The place of an n-gram is the upper bits of its hash.
+    """
     columns = [f"c{i}" for i in range(TOGETHER)]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,56 +68,91 @@ def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
         yield pd.DataFrame(rows[used], columns=columns).assign(row=used)
 
     counted = texts.select("text").mapInPandas(count, ", ".join(f"{c} bigint" for c in [*columns, "row"]))
-    total = counted.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
+    total = counted.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toArrow().to_pandas()
     table = np.zeros(((1 << PLACE_BITS) // TOGETHER, TOGETHER), dtype=np.int64)
     table[total["row"]] = total[columns]
-    return table.ravel()
+    ranks = np.unique(table.ravel(), return_inverse=True)[1].astype(np.uint64)
+    return ranks << np.uint64(64 - PLACE_BITS)
 
 
 def _place(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
 
-def _sketches(words: int, similarity: Fraction, frequencies):
-    """For each text: set id, set size, the prefix of its set, and how many n-grams each hash range has."""
-    bounds = np.arange(1, RANGES, dtype=np.uint64) * np.uint64(2**64 // RANGES)
+def _rare_first(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The n-grams, rare ones first, as numbers that hold the rank and the rest of the hash."""
+    return np.sort(ranks[_place(grams)] | (grams & np.uint64((1 << (64 - PLACE_BITS)) - 1)))
+
+
+def _odd_ranges(grams: np.ndarray) -> np.ndarray:
+    """One bit for every hash range: whether the set has an odd number of n-grams there."""
+    counts = np.bincount((grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *[x.view(np.int64) for x in arrays]]))
+
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketches(words: int, similarity: Fraction, ranks):
+    """For each text: set id, set size, the prefix of its set, and the odd ranges; the last two once for equal sets."""
+    none = np.empty(0, np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, seen = [], set()
-            for hashes in word_hashes(batch["text"]):
+            keys, sizes, prefixes, odd, seen = [], [], [], [], set()
+            for hashes in word_hashes(batch.column("text").to_pylist()):
                 grams = distinct(gram_hashes(hashes, words))
                 n, key = len(grams), _set_id(grams)
-                if key in seen or not n:
-                    rows.append((key, n, None, None))
-                    continue
+                new = n > 0 and key not in seen
                 seen.add(key)
-                rare_first = np.argsort(frequencies.value[_place(grams)], kind="stable")
-                prefix = grams[rare_first[: n - ceil(similarity * n) + 1]]
-                ranges = np.diff(np.searchsorted(grams, bounds), prepend=0, append=n)
-                rows.append((key, n, _signed(prefix), ranges.astype(np.int32)))
-            yield pd.concat([batch[["doc_id"]], pd.DataFrame(rows, columns=["set_id", "n", "prefix", "ranges"])], axis=1)
+                keys.append(key)
+                sizes.append(n)
+                prefixes.append(_rare_first(grams, ranks.value)[: n - ceil(similarity * n) + 1] if new else none)
+                odd.append(_odd_ranges(grams) if new else none)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), _lists(prefixes), _lists(odd)],
+                names=["doc_id", "set_id", "n", "prefix", "odd"])
 
     return run
 
 
-def _full_sets(words: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _full_sets(words: int, marks):
+    """Set id and n-grams of the texts whose document is marked."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [distinct(gram_hashes(hashes, words)) for hashes in word_hashes(batch["text"])]
-            yield pd.DataFrame({"set_id": [_set_id(x) for x in sets], "grams": [_signed(x) for x in sets]})
+            mark = batch.column("mark").to_numpy()
+            marked = (marks.value[mark // WORD] >> (mark % WORD)) & 1 == 1
+            texts = batch.column("text").filter(pa.array(marked)).to_pylist()
+            sets = [distinct(gram_hashes(hashes, words)) for hashes in word_hashes(texts)]
+            yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), _lists(sets)], names=["set_id", "grams"])
 
     return run
 
 
+def _mark() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARK_BITS))
+
+
+def _marks(documents: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the marks of all given documents."""
+    mark = documents.select(_mark().alias("mark"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("mark") % WORD).cast("int"))
+    rows = mark.groupBy(F.floor(F.col("mark") / WORD).alias("row")).agg(F.bit_or(bit).alias("bits")).toArrow().to_pandas()
+    marks = np.zeros((1 << MARK_BITS) // WORD, dtype=np.int64)
+    marks[rows["row"]] = rows["bits"]
+    return marks
+
+
 def _similar_sizes(similarity: Fraction) -> tuple[Column, Column]:
     """Length and suffix filters on two sets ``a`` and ``b``, and how many n-grams they must share to link."""
     s = float(similarity) - 1e-9
     na, nb = F.col("a.n"), F.col("b.n")
     needed = F.ceil((na + nb) * (s / (1 + s)))
     apart = F.lit(0)
-    for i in range(RANGES):
-        apart = apart + F.abs(F.get("a.ranges", F.lit(i)) - F.get("b.ranges", F.lit(i)))
+    for i in range((1 << RANGE_BITS) // WORD):
+        apart = apart + F.bit_count(F.get("a.odd", F.lit(i)).bitwiseXOR(F.get("b.odd", F.lit(i))))
     return (F.least(na, nb) >= F.greatest(na, nb) * s) & (apart <= na + nb - 2 * needed), needed
 
 
@@ -144,12 +183,15 @@ def _other_pairs(labelled: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """The pairs whose full sets reach the similarity; only texts of paired sets are read."""
+    """The pairs whose full sets reach the similarity; only texts of paired sets are hashed.
+
+    A bitmap of the documents that hold them goes to the tasks, so no text is shuffled. When it fills up,
+    it lets further texts through, whose sets the join after it drops.
+    """
     pairs = staged(pairs, "ngram_pairs")
     paired = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
-    holders = sizes.join(paired, "set_id", "left_semi").select("doc_id").distinct()
-    sets = texts.join(holders, texts["doc_id"].eqNullSafe(holders["doc_id"]), "left_semi").select("text")
-    sets = sets.mapInPandas(_full_sets(words), "set_id bigint, grams array<bigint>")
+    marks = texts.sparkSession.sparkContext.broadcast(_marks(sizes.join(paired, "set_id", "left_semi")))
+    sets = texts.select("text", _mark().alias("mark")).mapInArrow(_full_sets(words, marks), "set_id bigint, grams array<bigint>")
     sets = staged(sets.join(paired, "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram_full_sets")
 
     first = sets.select(F.col("set_id").alias("src"), F.col("grams").alias("src_grams"))
@@ -173,12 +215,12 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
     ratio = Fraction(str(similarity))
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    frequencies = documents.sparkSession.sparkContext.broadcast(_frequencies(texts, words))
-    sketched = staged(texts.mapInPandas(
-        _sketches(words, ratio, frequencies),
-        f"doc_id {id_type}, set_id bigint, n int, prefix array<bigint>, ranges array<int>"), "ngram_sets")
+    ranks = documents.sparkSession.sparkContext.broadcast(_ranks(texts, words))
+    sketched = staged(texts.mapInArrow(
+        _sketches(words, ratio, ranks),
+        f"doc_id {id_type}, set_id bigint, n int, prefix array<bigint>, odd array<bigint>"), "ngram_sets")
 
-    different = staged(sketched.where("prefix IS NOT NULL").dropDuplicates(["set_id"]), "ngram_prefixes")
+    different = staged(sketched.where("size(prefix) > 0").dropDuplicates(["set_id"]), "ngram_prefixes")
     prefixes = different.select("set_id", F.posexplode("prefix").alias("place", "gram"))
     shared = prefixes.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     entries = staged(prefixes.join(shared.select("gram"), "gram"), "ngram_entries")
