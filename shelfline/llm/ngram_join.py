@@ -192,8 +192,9 @@ def _verified(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, words: int,
     paired = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
     marks = texts.sparkSession.sparkContext.broadcast(_marks(sizes.join(paired, "set_id", "left_semi")))
     sets = texts.select("text", _mark().alias("mark")).mapInArrow(_full_sets(words, marks), "set_id bigint, grams array<bigint>")
-    sets = staged(sets.join(paired, "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram_full_sets")
+    sets = sets.repartition("set_id").join(paired, "set_id", "left_semi").dropDuplicates(["set_id"])
 
+    # Both joins take the sets from the one shuffle above.
     first = sets.select(F.col("set_id").alias("src"), F.col("grams").alias("src_grams"))
     second = sets.select(F.col("set_id").alias("dst"), F.col("grams").alias("dst_grams"))
     common = F.size(F.array_intersect("src_grams", "dst_grams"))
