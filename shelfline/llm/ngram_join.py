@@ -39,8 +39,10 @@ WORD = 64
 #: The binary logarithm of the size of the frequency table, and how many of its places one row carries.
 PLACE_BITS = 20
 TOGETHER = 16
-#: Common partners with which the sets that share an n-gram are first compared.
-PARTNERS = 3
+#: Common partners with which the sets that share an n-gram are first compared. N-grams fall into classes with
+#: partners of their own, since texts that share many n-grams would meet the same few partners at each of them.
+PARTNERS = 2
+CLASSES = 32
 #: The binary logarithm of the size of the bitmap that marks the documents whose full sets are compared.
 MARK_BITS = 26
 
@@ -158,7 +160,8 @@ def _similar_sizes(similarity: Fraction) -> tuple[Column, Column]:
 
 def _partner_pairs(entries: DataFrame, sizes: DataFrame, similarity: Fraction) -> DataFrame:
     """``src, dst``: every set with the common partners of its prefix n-grams, where the two may link."""
-    partner = [F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))) for turn in range(PARTNERS)]
+    kind = F.pmod("gram", F.lit(CLASSES))
+    partner = [F.min_by("set_id", F.xxhash64("set_id", kind, F.lit(turn))) for turn in range(PARTNERS)]
     partners = entries.groupBy("gram").agg(F.array_distinct(F.array(*partner)).alias("partners"))
     pairs = entries.select("gram", "set_id").join(partners, "gram").select("set_id", F.explode("partners").alias("other"))
     pairs = pairs.where("set_id != other").select(
@@ -168,6 +171,13 @@ def _partner_pairs(entries: DataFrame, sizes: DataFrame, similarity: Fraction) -
             .where(_similar_sizes(similarity)[0]).select("src", "dst"))
 
 
+def _unconnected(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """The entries of n-grams whose sets have several labels, with the labels."""
+    labelled = entries.join(labels, "set_id")
+    several = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return labelled.join(several.select("gram"), "gram", "left_semi")
+
+
 def _other_pairs(labelled: DataFrame, similarity: Fraction) -> DataFrame:
     """``src, dst``: every pair of sets with different labels that share a prefix n-gram and may link, once.
 
@@ -230,9 +240,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
     near = _verified(_partner_pairs(entries, sizes, ratio), sizes, texts, words, ratio)
     nodes = sizes.select(F.col("set_id").alias("node"))
     labels = staged(connected_components(nodes, near).toDF("set_id", "label"), "ngram_labels")
-    labelled = entries.join(labels, "set_id")
-    several = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    labelled = labelled.join(several.select("gram"), "gram", "left_semi").join(sizes.drop("doc_id"), "set_id")
+    labelled = _unconnected(entries, labels).join(sizes.drop("doc_id"), "set_id")
     far = _verified(_other_pairs(labelled, ratio), sizes, texts, words, ratio)
     labels = staged(connected_components(nodes, near.unionByName(far)), "ngram_labels")
 
