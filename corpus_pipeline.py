@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.contamination import find_contamination
 from shelfline.llm.language import fit_languages, predict_language
-from shelfline.llm.mixing import mix_sources
+from shelfline.llm.mixing import training_sequence
 from shelfline.llm.ngram_join import near_duplicate_groups
 from shelfline.llm.secrets import find_secrets
 from shelfline.llm.spans import masked
@@ -60,8 +60,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def order_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in training order, with their texts and the moments at which each is due."""
-    return mix_sources(docs, carry=("doc_id", "text", "lang", "source"))
+    """One row for each time that training uses a document, in order of the moments at which they are due."""
+    return training_sequence(docs, carry=("doc_id", "lang", "source"))
 
 
 STAGES = [
@@ -74,8 +74,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is written before the next stage reads it."""
+    """Apply all stages to the folder's documents; each result is written before the next stage reads it.
+
+    The last result is in training order. It is sorted again after reading, as files don't keep the order of rows.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, folder), "corpus_pipeline")
-    return docs
+    return docs.orderBy("position", F.xxhash64("doc_id", "text"))

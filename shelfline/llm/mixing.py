@@ -67,21 +67,20 @@ def moment_due(share: Column, start: Column, end: Column) -> Column:
     return share * (start + end) / (start + F.sqrt(start * start + (end * end - start * start) * share))
 
 
-def mix_sources(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",), share: float = 1.5,
-                most_repeats: int = 2) -> DataFrame:
-    """The documents in training order, with the carried columns and these:
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its n-th word."""
+    # A copy of the text's length, with a bar behind every word, tells where that word ends.
+    shape = F.regexp_replace(F.regexp_replace(text, f"[^{BLANKS}]", "x"), f"[{BLANKS}]", " ")
+    barred = F.regexp_replace(shape, "x ", "x|")
+    return F.left(text, F.length(F.call_function("substring_index", barred, F.lit("|"), n.cast("int"))))
 
-    ``size`` (words of ``text``), ``source_size``, ``target`` (words the mix wants from the source),
-    ``taken`` (words it takes from this document, repeats counted), and ``positions`` (a moment between
-    0 and 1 for each time that the document is taken). Documents that the mix doesn't take come last.
+
+def _turns(documents: DataFrame, kept: Column, share: float, most_repeats: int) -> DataFrame:
+    """``kept, draw, size, source_size, target, turns``; turns has the words and position of each use of a document.
 
     A source goes through its documents in hash order, again from the start if its target is larger,
-    and the last document that it takes gives only the words still missing. A null text has no words,
-    and null is a source of its own. Repeated rows count each. Carried columns named like a result
-    column give way to it. The result is the same in every run.
+    and the last document that it takes gives only the words still missing.
     """
-    results = {"size", "source_size", "target", "taken", "positions"}
-    kept = F.struct(*[F.col(c) for c in carry if c not in results], F.lit(0).alias("_"))
     sized = staged(documents.select(kept.alias("kept"), "source", word_count(F.col("text")).alias("size"),
                                     F.xxhash64("doc_id", "text").alias("draw")), "mixing_sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -102,9 +101,41 @@ def mix_sources(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",), shar
             F.least(F.lit(1.0), begins / F.col("target")), at_start, at_end).alias("position"))
 
     turns = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), take), lambda x: x["words"] > 0)
+    return summed.select("kept", "draw", "size", "source_size", "target", turns.alias("turns"))
+
+
+def mix_sources(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",), share: float = 1.5,
+                most_repeats: int = 2) -> DataFrame:
+    """The documents in training order, with the carried columns and these:
+
+    ``size`` (words of ``text``), ``source_size``, ``target`` (words the mix wants from the source),
+    ``taken`` (words it takes from this document, repeats counted), and ``positions`` (a moment between
+    0 and 1 for each time that the document is taken). Documents that the mix doesn't take come last.
+
+    A null text has no words, and null is a source of its own. Repeated rows count each. Carried columns
+    named like a result column give way to it. The result is the same in every run.
+    """
+    results = {"size", "source_size", "target", "taken", "positions"}
+    kept = F.struct(*[F.col(c) for c in carry if c not in results], F.lit(0).alias("_"))
     taken = F.aggregate("turns", F.lit(0).cast("long"), lambda total, x: total + x["words"])
-    mixed = summed.select("kept", "draw", "size", "source_size", "target", turns.alias("turns")).select(
+    mixed = _turns(documents, kept, share, most_repeats).select(
         "kept", "draw", "size", "source_size", "target", taken.alias("taken"), F.col("turns.position").alias("positions"))
     # The hash spreads documents of one moment, or of none, over several tasks.
     return (mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "draw")
             .select("kept.*", "size", "source_size", "target", "taken", "positions").drop("_"))
+
+
+def training_sequence(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",), share: float = 1.5,
+                      most_repeats: int = 2) -> DataFrame:
+    """What a training run reads, in order: one row for each use of a document, with the carried columns and these:
+
+    ``text``, ``words`` (that this use gives) and ``position`` (its moment, from 0 to 1). A text of which
+    the mix takes only the first words ends there. Documents that the mix doesn't take are left out.
+    """
+    results = {"text", "words", "position"}
+    kept = F.struct("text", *[F.col(c) for c in carry if c not in results])
+    uses = _turns(documents, kept, share, most_repeats).select("kept", "draw", "size", F.explode("turns").alias("turn"))
+    text = F.when(F.col("turn.words") < F.col("size"), first_words(F.col("kept.text"), F.col("turn.words"))).otherwise(
+        F.col("kept.text"))
+    return (uses.orderBy("turn.position", "draw").select("kept.*", "turn.words", "turn.position", text.alias("_text"))
+            .withColumn("text", F.col("_text")).drop("_text"))

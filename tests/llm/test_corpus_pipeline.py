@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from shelfline.llm.mixing import mix_sources
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, size string"
 VOCABULARIES = {"aa": ["ka", "lo", "mi", "ten"], "bb": ["sch", "ung", "eit", "ver"]}
@@ -30,7 +31,10 @@ def folder(spark, scratch_dir):
 
 
 def test_stages_drop_only_what_they_name(spark, folder):
-    got = corpus_pipeline.run(spark, folder).toPandas()
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+    got = docs.toPandas()
     texts = got["text"].tolist()
     assert len(texts) == len(set(texts)) == 40 + 3
     assert set(range(1, 40)) <= set(got["doc_id"].dropna())
@@ -39,6 +43,20 @@ def test_stages_drop_only_what_they_name(spark, folder):
     assert masked.endswith("[ASSIGN]") and "hunter22" not in masked
 
 
+def test_result_follows_the_mix(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+    plan = mix_sources(docs, carry=("doc_id", "source")).toPandas()
+    got = corpus_pipeline.run(spark, folder).toPandas()
+    assert got["position"].is_monotonic_increasing
+    assert sorted(got["position"]) == sorted(p for positions in plan["positions"] for p in positions)
+    assert (got["words"] == got["text"].str.split().str.len()).all()
+    wanted = plan.groupby(plan["source"].fillna("none"))["target"].first().astype(int)
+    assert got.groupby(got["source"].fillna("none"))["words"].sum().to_dict() == wanted[wanted > 0].to_dict()
+    assert len(got) > len(plan)
+
+
 def test_no_documents(spark, folder, scratch_dir):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
