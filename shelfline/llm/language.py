@@ -23,12 +23,15 @@ from shelfline.plans.workspace import staged
 FEATURES = 4096
 LONGEST = 3
 CENTROIDS = 4
+#: A kind of text needs this part of its language's texts; fewer are odd or mislabelled ones.
+LEAST_KIND = 0.05
 #: About so many labelled texts of each language are used in training.
 TEXTS_PER_LANGUAGE = 1500
-#: A text is rejected below this part of the lowest cosine that training texts of its length have.
-REJECT_BELOW = 0.3
-#: Training texts that a length class needs before it can reject.
-CLASS_TEXTS = 20
+#: A text is rejected below this part of the cosine that all but LOW_PERCENT of held-out texts of its length reach.
+REJECT_BELOW = 0.5
+LOW_PERCENT = 5
+#: Length classes, by the binary logarithm of the number of n-grams.
+CLASSES = 40
 UNKNOWN = "und"
 
 OTHER = re.compile(r"[\W\d_]+")
@@ -61,7 +64,7 @@ def _length_class(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, n-gram weights, and the lowest cosine by length class."""
+    """Centroids with their languages, n-gram weights, and each centroid's least cosine by length class."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -78,7 +81,7 @@ class LanguageModel:
             cosines = _unit(np.log1p(counts) * self.idf) @ self.centroids.T
             best = cosines.argmax(axis=1)
             score = np.where(known, cosines.max(axis=1).clip(0, 1), 0.0)
-            far = score < self.floors[np.minimum(_length_class(counts), len(self.floors) - 1)]
+            far = score < self.floors[best, np.minimum(_length_class(counts), CLASSES - 1)]
             found.append(pd.DataFrame({
                 "lang_pred": np.where(known, np.array(self.languages, dtype=object)[best], UNKNOWN),
                 "score": score.astype(float), "rejected": far | ~known}))
@@ -86,16 +89,42 @@ class LanguageModel:
 
 
 def _cluster(rows: np.ndarray) -> np.ndarray:
-    """Spherical k-means from centres that lie far apart; rows have unit length."""
+    """Spherical k-means from centres that lie far apart; rows have unit length. Centres of a few odd rows are left out."""
     centres = [_unit(rows.mean(axis=0))]
     for _ in range(min(CENTROIDS, len(rows)) - 1):
-        centres.append(rows[(rows @ np.stack(centres).T).max(axis=1).argmin()])
+        farthest = (rows @ np.stack(centres).T).max(axis=1).argsort(kind="stable")
+        centres.append(rows[farthest[int(LEAST_KIND * len(rows))]])
     centres = np.stack(centres)
     for _ in range(20):
         nearest = (rows @ centres.T).argmax(axis=1)
         centres = np.stack([_unit(rows[nearest == k].mean(axis=0)) if (nearest == k).any() else centres[k]
                             for k in range(len(centres))])
-    return centres
+    sizes = np.bincount((rows @ centres.T).argmax(axis=1), minlength=len(centres))
+    return centres[sizes >= min(sizes.max(), max(2, LEAST_KIND * len(rows)))]
+
+
+def _held_out_floors(texts: list[str], vectors: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each length class, the cosine below which a text is too far from the language of these texts.
+
+    Each half of the texts is compared with centroids of the other half, whole and cut to every shorter
+    length, so short classes have as many cases as long ones. Classes beyond the longest text take the
+    floor of their nearest neighbour. A single text cannot be held out; it gives no floors (NaN).
+    """
+    found: list[list[float]] = [[] for _ in range(CLASSES)]
+    for half in range(2 if len(texts) > 1 else 0):
+        centres = _cluster(vectors[1 - half :: 2])
+        for text in texts[half::2]:
+            lengths = [1 << n for n in range(1, min(len(text), PIECE).bit_length()) if 1 << n < len(text)]
+            counts = np.stack([ngram_counts(text[:n]) for n in (*lengths, len(text))])
+            nearest = (_unit(np.log1p(counts) * idf) @ centres.T).max(axis=1)
+            for k, cosine in zip(np.minimum(_length_class(counts), CLASSES - 1), nearest, strict=True):
+                found[k].append(float(cosine))
+    known = [k for k in range(CLASSES) if found[k]]
+    if not known:
+        return np.full(CLASSES, np.nan)
+    # Longer texts are nearer to their language, so a lower floor only comes from a few odd texts.
+    lowest = np.maximum.accumulate([np.percentile(found[k], LOW_PERCENT) for k in known])
+    return REJECT_BELOW * np.interp(range(CLASSES), known, lowest)
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
@@ -123,22 +152,21 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     idf[frequency["feature"]] = np.log((1 + frequency["texts"]) / (1 + frequency["held"])) + 0.1
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.stack([ngram_counts(t) for t in rows["text"]])
-        vectors = _unit(np.log1p(counts) * idf)
-        centres = _cluster(vectors)
-        nearest, lengths = (vectors @ centres.T).max(axis=1), _length_class(counts)
-        floors = [float(nearest[lengths == k].min()) if (lengths == k).sum() >= CLASS_TEXTS else None
-                  for k in range(40)]
+        texts = sorted(t for t in rows["text"] if LETTER.search(t)) or list(rows["text"])
+        vectors = _unit(np.log1p(np.stack([ngram_counts(t) for t in texts])) * idf)
+        centres, floors = _cluster(vectors), _held_out_floors(texts, vectors, idf)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centres), "floors": [floors] * len(centres)})
 
     learned = (sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<float>, floors array<double>")
                .orderBy("lang", "centroid").toPandas())
     if learned.empty:
         raise ValueError("no text with a known language to learn from")
-    floors = np.array([[np.nan if x is None else x for x in row] for row in learned["floors"]], dtype=float)
-    lowest = np.where(np.isnan(floors).all(axis=0), 0.0, np.nanmin(np.nan_to_num(floors, nan=1.0), axis=0))
+    floors = np.stack(learned["floors"].map(np.asarray)).astype(float)
+    # A language with a single text borrows the lowest floors of the others.
+    held_out = ~np.isnan(floors[:, 0])
+    floors[~held_out] = floors[held_out].min(axis=0) if held_out.any() else 0.0
     return LanguageModel(list(learned["lang"]), np.stack(learned["centroid"].map(np.asarray)).astype(np.float32), idf,
-                         lowest * REJECT_BELOW)
+                         floors)
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
