@@ -1,8 +1,8 @@
 """Benchmark contamination: passages of test items inside documents, exact, edited or paraphrased.
 
-Word n-grams of the items that are rare in the corpus are the seeds. Every document passage around a
-seed is aligned word by word with the item (Smith-Waterman), so inserted, dropped and replaced words
-lower the score instead of hiding the copy.
+Word n-grams of the items are the seeds, except those far more frequent in the corpus than their
+neighbours. Every document passage around a seed is aligned word by word with the item (Smith-Waterman),
+so inserted, dropped and replaced words lower the score instead of hiding the copy.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from shelfline.llm.word_hashes import gram_hashes, word_hashes
 from shelfline.plans.workspace import staged
 
 WORDS = 3
-#: The rarest of so many successive n-grams is a seed, so WORDS + SPACING - 1 words copied in a row hold one.
-SPACING = 4
+#: An n-gram is a seed unless it is COMMON times as frequent as the rarest in every run of SPACING n-grams around it.
+#: Copies, exact or edited, make n-grams unequal too, but phrases of everyday language far more so.
+SPACING, COMMON = 4, 100
 #: Longer items are compared in overlapping parts of so many words.
 PART = 128
 #: Words of a document around a seed that are compared.
@@ -127,9 +128,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     packed = spark.sparkContext.broadcast(_filter_of(grams))
     times = texts.select("text").mapInPandas(_count(packed), "gram bigint, times bigint").groupBy("gram").agg(
         F.sum("times").alias("times"))
-    ahead = Window.partitionBy("item_id", "part").orderBy("at").rowsBetween(0, SPACING - 1)
-    rarest = F.min(F.struct("times", "gram")).over(ahead)
-    seeds = staged(grams.join(times, "gram").select("item_id", "part", rarest["gram"].alias("gram")).distinct(),
+    order = Window.partitionBy("item_id", "part").orderBy("at")
+    rarest = grams.join(times, "gram").withColumn("rarest", F.min("times").over(order.rowsBetween(0, SPACING - 1)))
+    usual = rarest.withColumn("usual", F.max("rarest").over(order.rowsBetween(1 - SPACING, 0)))
+    seeds = staged(usual.where(F.col("times") <= F.col("usual") * COMMON).select("item_id", "part", "gram").distinct(),
                    "benchmark_seeds")
 
     packed = spark.sparkContext.broadcast(_filter_of(seeds))
