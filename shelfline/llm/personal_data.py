@@ -2,7 +2,8 @@
 
 Identifiers with a known shape are the seeds. The words around them form lexical patterns, and the
 patterns and the identifier-like tokens that they surround form a graph. Scores pass along it in
-rounds: a pattern is as sure as the tokens it surrounds, and a token as its patterns together.
+rounds: a pattern is as sure as the tokens it surrounds, and a token as its patterns together. Tokens
+found with a high score are seeds of further patterns in the next round.
 Tokens that only sure patterns reveal are reported as ``context``.
 """
 
@@ -30,7 +31,7 @@ DIGIT = re.compile(r"[0-9]")
 TOKEN = re.compile(r"(?<![^\s\"'(\[<,;:=])(?=[^\s\d]{0,40}[0-9])[A-Za-z0-9][A-Za-z0-9._/@-]{4,62}[A-Za-z0-9]")
 
 ROUNDS = 3
-#: A pattern counts from so many different seeds on, and reveals tokens from this score on.
+#: A pattern counts from so many different seeds on. From this score on it reveals tokens, and a token is a seed.
 LEAST_SEEDS = 5
 SURE = 0.8
 
@@ -117,6 +118,12 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch[["doc_id", "text_key"]], pd.DataFrame(rows, columns=["known", "around"])], axis=1)
 
 
+def _sureness(scores: DataFrame) -> DataFrame:
+    """``pattern, sureness`` of the patterns that surround enough known or found identifiers."""
+    return (scores.groupBy("pattern").agg(F.avg("score").alias("sureness"), F.count_if(F.col("score") >= SURE).alias("seeds"))
+            .where(F.col("seeds") >= LEAST_SEEDS).drop("seeds"))
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id, text_key, known, context`` for every row of ``doc_id, text``.
 
@@ -131,17 +138,17 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         "around array<struct<token:bigint,start:int,end:int,seed:boolean,pattern:string>>"), "personal_data")
     places = found.where(F.size("around") > 0).select("text_key", F.explode("around").alias("a")).select("text_key", "a.*")
     edges = staged(places.groupBy("pattern", "token").agg(F.max("seed").alias("seed")), "personal_data_graph")
-    # Only patterns with enough seeds can ever be sure, so the rounds run on those alone.
-    seeded = edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    edges = staged(edges.join(seeded.select("pattern"), "pattern"), "personal_data_graph")
+    # A pattern around fewer tokens can never have enough seeds.
+    usable = edges.groupBy("pattern").count().where(F.col("count") >= LEAST_SEEDS)
+    edges = staged(edges.join(usable.select("pattern"), "pattern"), "personal_data_graph")
     scores = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
-        patterns = scores.groupBy("pattern").agg(F.avg("score").alias("sureness"))
-        reached = edges.join(patterns, "pattern").groupBy("token").agg(
+        reached = edges.join(_sureness(scores), "pattern").groupBy("token").agg(
             F.when(F.max("seed"), 1.0).otherwise(
                 1 - F.exp(F.sum(F.log(1.0 - F.least("sureness", F.lit(0.999)) * 0.9)))).alias("score"))
-        scores = staged(edges.join(reached, "token"), "personal_data_scores")
-    sure = scores.groupBy("pattern").agg(F.avg("score").alias("sureness")).where(F.col("sureness") >= SURE)
+        scores = staged(edges.join(reached, "token", "left").withColumn(
+            "score", F.coalesce("score", F.col("seed").cast("double"))), "personal_data_scores")
+    sure = _sureness(scores).where(F.col("sureness") >= SURE)
     revealed = (places.where("NOT seed").join(sure, "pattern").select("text_key", "start", "end").distinct()
                 .groupBy("text_key").agg(F.collect_list(F.struct(
                     F.lit(4).alias("rank"), F.lit("context").alias("kind"), "start", "end")).alias("context")))
