@@ -22,6 +22,8 @@ BAD, SILENT, GOOD = 0, 1, 2
 FEATURES = 512
 #: At most about so many distinct texts train the scorer; the votes of all texts are weighed.
 TRAINING_TEXTS = 8000
+#: Words among which repeated ones are counted. The distinct share of any prose falls with the length that it is taken over.
+WINDOW = 1000
 #: Bytes turned into features at a time.
 PIECE = 1 << 20
 
@@ -37,6 +39,11 @@ def _distinct_share(parts: list[str]) -> float:
     return len(set(parts)) / max(1, len(parts))
 
 
+def _distinct_words(words: list[str]) -> float:
+    """The share of distinct words in successive windows, averaged by length."""
+    return sum(len(set(words[i : i + WINDOW])) for i in range(0, len(words), WINDOW)) / max(1, len(words))
+
+
 def heuristic_votes(text: str) -> list[int]:
     """The vote of each heuristic on one text; most know one kind of bad text and are silent otherwise."""
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
@@ -45,7 +52,7 @@ def heuristic_votes(text: str) -> list[int]:
     words, tokens = blanks + breaks + 1, text.split()
     plain = (blanks + breaks + stops + commas + small + capitals + digits) / max(1, len(raw))
 
-    repeated = len(tokens) > 20 and _distinct_share(tokens) < 0.15
+    repeated = len(tokens) > 20 and _distinct_words(tokens) < 0.15
 
     def vote(good: bool, bad: bool) -> int:
         return BAD if bad else GOOD if good else SILENT
@@ -66,7 +73,7 @@ def features(text: str) -> np.ndarray:
         if len(c) > 2:
             triples = (c[:-2] * np.uint32(225) + c[1:-1] * np.uint32(15) + c[2:]) * np.uint32(0x9E3779B1)
             counts += np.bincount(triples >> np.uint32(23), minlength=FEATURES)
-    distinct = [min(1.0, 4 * _distinct_share(parts)) * 5 for parts in (text.split("\n"), text.split())]
+    distinct = [min(1.0, 4 * share) * 5 for share in (_distinct_share(text.split("\n")), _distinct_words(text.split()))]
     return np.append(np.sqrt(counts / max(1.0, counts.sum())) * 10, distinct)
 
 
