@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import spans
+from shelfline.llm.centroids import cluster_vectors
 from shelfline.llm.contamination import find_contamination
 from shelfline.llm.fingerprints import fingerprint_edits
 from shelfline.llm.language import fit_languages, predict_language
 from shelfline.llm.mixing import mix_sources
+from shelfline.llm.neighbours import nearest_neighbours
 from shelfline.llm.ngram_join import near_duplicate_groups
 from shelfline.llm.personal_data import find_personal_data
 from shelfline.llm.quality import score_quality
@@ -98,3 +100,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, with their likeness."""
     return fingerprint_edits(documents(spark, folder))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in 16 clusters, with the distances to their centroids."""
+    return cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
