@@ -35,6 +35,7 @@ CLASSES = 40
 UNKNOWN = "und"
 
 OTHER = re.compile(r"[\W\d_]+")
+#: Letters, and a few numbers such as fractions.
 LETTER = re.compile(r"[^\W\d_]")
 #: Characters vectorised at a time.
 PIECE = 1 << 20
@@ -54,6 +55,11 @@ def ngram_counts(text: str) -> np.ndarray:
     return counts
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter of any script; digits, fractions and other signs are none."""
+    return isinstance(text, str) and any(found.group().isalpha() for found in LETTER.finditer(text))
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-12)
 
@@ -75,7 +81,10 @@ class LanguageModel:
         found = []
         for start in range(0, len(texts), 256):
             some = texts.iloc[start : start + 256]
-            known = np.array([isinstance(t, str) and LETTER.search(t) is not None for t in some])
+            known = np.array([bool(self.languages) and has_letter(t) for t in some])
+            if not known.any():
+                found.append(pd.DataFrame({"lang_pred": [UNKNOWN] * len(some), "score": 0.0, "rejected": True}))
+                continue
             counts = np.stack([ngram_counts(t) if ok else np.zeros(FEATURES, np.float32)
                                for t, ok in zip(some, known, strict=True)])
             cosines = _unit(np.log1p(counts) * self.idf) @ self.centroids.T
@@ -130,11 +139,14 @@ def _held_out_floors(texts: list[str], vectors: np.ndarray, idf: np.ndarray) ->
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Train on the columns ``text`` and ``lang``; rows with a null in either teach nothing.
 
+    Without any such row the model knows no language, and takes every text for an unknown one.
+
     Only a sample of at most about ``TEXTS_PER_LANGUAGE`` distinct texts for each language is read in
     full. Each language is clustered in a task of its own.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    # One row for each language, of which the model has several centroids each; so the texts stay where they are.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")))
     sample = staged(known.join(sizes, "lang").where(draw("text") < F.lit(TEXTS_PER_LANGUAGE) / F.col("texts"))
                     .select("lang", "text").distinct(), "language_sample")
 
@@ -152,7 +164,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     idf[frequency["feature"]] = np.log((1 + frequency["texts"]) / (1 + frequency["held"])) + 0.1
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = sorted(t for t in rows["text"] if LETTER.search(t)) or list(rows["text"])
+        texts = sorted(filter(has_letter, rows["text"])) or list(rows["text"])
         vectors = _unit(np.log1p(np.stack([ngram_counts(t) for t in texts])) * idf)
         centres, floors = _cluster(vectors), _held_out_floors(texts, vectors, idf)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centres), "floors": [floors] * len(centres)})
@@ -160,7 +172,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     learned = (sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<float>, floors array<double>")
                .orderBy("lang", "centroid").toPandas())
     if learned.empty:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel([], np.zeros((0, FEATURES), np.float32), idf, np.zeros((0, CLASSES)))
     floors = np.stack(learned["floors"].map(np.asarray)).astype(float)
     # A language with a single text borrows the lowest floors of the others.
     held_out = ~np.isnan(floors[:, 0])
@@ -179,4 +191,5 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return model.predict(texts)
 
-    return predict(text)
+    # Otherwise a filter on the result would make Spark run the model twice for every row.
+    return predict.asNondeterministic()(text)

@@ -231,11 +231,13 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
         _sketches(words, ratio, ranks),
         f"doc_id {id_type}, set_id bigint, n int, prefix array<bigint>, odd array<bigint>"), "ngram_sets")
 
-    different = staged(sketched.where("size(prefix) > 0").dropDuplicates(["set_id"]), "ngram_prefixes")
-    prefixes = different.select("set_id", F.posexplode("prefix").alias("place", "gram"))
-    shared = prefixes.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    entries = staged(prefixes.join(shared.select("gram"), "gram"), "ngram_entries")
-    sizes = staged(different.drop("prefix").join(entries.select("set_id").distinct(), "set_id", "left_semi"), "ngram_sizes")
+    # Equal sets of different batches meet at their n-grams, so the prefixes are shuffled once and nothing else is.
+    listed = sketched.where("size(prefix) > 0")
+    prefixes = listed.select("set_id", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
+    shared = prefixes.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    entries = staged(prefixes.dropDuplicates(["gram", "set_id"]).join(shared.select("gram"), "gram"), "ngram_entries")
+    sizes = staged(listed.drop("prefix").join(entries.select("set_id").distinct(), "set_id", "left_semi")
+                   .dropDuplicates(["set_id"]), "ngram_sizes")
 
     near = _verified(_partner_pairs(entries, sizes, ratio), sizes, texts, words, ratio)
     nodes = sizes.select(F.col("set_id").alias("node"))
