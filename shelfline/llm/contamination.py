@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfline.llm.spans import as_text
 from shelfline.llm.word_hashes import gram_hashes, word_hashes
 from shelfline.plans.workspace import staged
 
@@ -84,9 +85,7 @@ def _passages(packed):
                     rows.append((doc, first, np.unique(grams[near]).view(np.int64),
                                  words[first : near[-1] + REACH].view(np.int64)))
                     at = at[len(near):]
-            out = pd.DataFrame(rows, columns=["doc_id", "first_word", "grams", "passage"])
-            out["doc_id"] = out["doc_id"].astype(batch["doc_id"].dtype)
-            yield out
+            yield pd.DataFrame(rows, columns=["doc_id", "first_word", "grams", "passage"])
 
     return run
 
@@ -115,16 +114,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, score, first_word`` for every document that holds a copy of a test item.
 
     ``score`` is 1 for an exact copy and at least ``LEAST_SCORE``; ``first_word`` is where the compared
-    passage begins. Reads ``doc_id, text`` and ``item_id, text`` only. Null and blank texts match
+    passage begins, the first one of equal scores. Reads ``doc_id, text`` and ``item_id, text`` only. Null and blank texts match
     nothing, and repeated rows give one row. An item with fewer than ``WORDS`` words is never found.
     """
     spark = documents.sparkSession
-    item_type, doc_type = benchmark.schema["item_id"].dataType.simpleString(), documents.schema["doc_id"].dataType.simpleString()
-    parts = staged(benchmark.select("item_id", "text").mapInPandas(
-        _item_parts, f"item_id {item_type}, part int, words array<bigint>, grams array<bigint>"), "benchmark_parts")
+    parts = staged(benchmark.select(as_text("item_id"), "text").mapInPandas(
+        _item_parts, "item_id string, part int, words array<bigint>, grams array<bigint>"), "benchmark_parts")
     grams = parts.where(F.size("words") >= WORDS).select("item_id", "part", F.posexplode("grams").alias("at", "gram"))
 
-    texts = documents.select("doc_id", "text")
+    texts = documents.select(as_text("doc_id"), "text")
     packed = spark.sparkContext.broadcast(_filter_of(grams))
     times = texts.select("text").mapInPandas(_count(packed), "gram bigint, times bigint").groupBy("gram").agg(
         F.sum("times").alias("times"))
@@ -136,7 +134,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     packed = spark.sparkContext.broadcast(_filter_of(seeds))
     passages = texts.mapInPandas(
-        _passages(packed), f"doc_id {doc_type}, first_word int, grams array<bigint>, passage array<bigint>")
+        _passages(packed), "doc_id string, first_word int, grams array<bigint>, passage array<bigint>")
     pairs = (passages.select("*", F.explode("grams").alias("gram")).drop("grams").join(seeds, "gram")
              .drop("gram").distinct().join(parts.drop("grams"), ["item_id", "part"]))
 
@@ -148,6 +146,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 out["score"] = alignment_scores(list(some["passage"]), list(some["words"])).astype(float)
                 yield out[out["score"] >= LEAST_SCORE]
 
-    scored = pairs.mapInPandas(score, f"doc_id {doc_type}, item_id {item_type}, first_word int, score double")
-    return scored.groupBy("doc_id", "item_id").agg(
-        F.max("score").alias("score"), F.max_by("first_word", "score").alias("first_word"))
+    scored = pairs.mapInPandas(score, "doc_id string, item_id string, first_word int, score double")
+    return scored.groupBy(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"),
+                          F.col("item_id").cast(benchmark.schema["item_id"].dataType).alias("item_id")).agg(
+        F.max("score").alias("score"), F.max_by("first_word", F.struct("score", -F.col("first_word"))).alias("first_word"))

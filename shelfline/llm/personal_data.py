@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.spans import SPANS
+from shelfline.llm.spans import SPANS, as_text
 from shelfline.plans.workspace import staged
 
 KINDS = ("email", "ip", "card", "phone", "context")
@@ -28,8 +28,10 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 #: Tokens that may identify somebody: six characters or more, with a digit.
-TOKEN = re.compile(r"(?<![^\s\"'(\[<,;:=])(?=[^\s\d]{0,40}[0-9])[A-Za-z0-9][A-Za-z0-9._/@-]{4,62}[A-Za-z0-9]")
+TOKEN = re.compile(r"(?<![^\s\"'(\[<,;:=])(?=[A-Za-z._/@-]*+[0-9])[A-Za-z0-9][A-Za-z0-9._/@-]{4,}[A-Za-z0-9]")
 
+#: Characters before and after an identifier in which its context lies.
+BEFORE, AFTER = 80, 40
 ROUNDS = 3
 #: A pattern counts from so many different seeds on. From this score on it reveals tokens, and a token is a seed.
 LEAST_SEEDS = 5
@@ -83,9 +85,13 @@ def known_identifiers(text: str) -> Iterator[tuple[int, str, int, int]]:
 
 
 def _contexts(text: str, start: int, end: int) -> Iterator[str]:
-    """Two patterns: the two words before a place, and the word on each side of it."""
-    before = re.sub(r"[0-9]", "0", text[max(0, start - 80) : start].lower()).split()
-    after = re.sub(r"[0-9]", "0", text[end : end + 40].lower()).split()
+    """Two patterns: the two words before a place, and the word on each side of it, if they lie whole within reach."""
+    first, last = max(0, start - BEFORE), end + AFTER
+    before, after = (DIGIT.sub("0", part.lower()).split() for part in (text[first:start], text[end:last]))
+    if before and first and not text[first - 1].isspace() and not text[first].isspace():
+        del before[0]
+    if after and last < len(text) and not text[last - 1].isspace() and not text[last].isspace():
+        del after[-1]
     if len(before) > 1:
         yield f"{before[-2]} {before[-1]} _"
     if before and after:
@@ -131,11 +137,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     ``text_key`` is a hash of the text. Null and empty texts hold nothing. Repeated rows each get their
     spans, but count once as evidence. Other columns are not read.
     """
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    found = staged(texts.mapInPandas(
-        _scan, f"doc_id {id_type}, text_key bigint, known {SPANS}, "
-        "around array<struct<token:bigint,start:int,end:int,seed:boolean,pattern:string>>"), "personal_data")
+    texts = documents.select(as_text("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    found = texts.mapInPandas(_scan, f"doc_id string, text_key bigint, known {SPANS}, "
+                              "around array<struct<token:bigint,start:int,end:int,seed:boolean,pattern:string>>")
+    found = staged(found.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType)), "personal_data")
     places = found.where(F.size("around") > 0).select("text_key", F.explode("around").alias("a")).select("text_key", "a.*")
     edges = staged(places.groupBy("pattern", "token").agg(F.max("seed").alias("seed")), "personal_data_graph")
     # A pattern around fewer tokens can never have enough seeds.

@@ -11,6 +11,11 @@ from pyspark.sql.types import StringType
 SPANS = "array<struct<rank:int,kind:string,start:int,end:int>>"
 
 
+def as_text(column: str) -> Column:
+    """An id as text, for tasks that use pandas: there, a null would turn whole numbers beside it into floats."""
+    return F.col(column).cast("string").alias(column)
+
+
 def in_text_order(spans: Column) -> Column:
     """Spans by start, then by kind."""
     by = F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))

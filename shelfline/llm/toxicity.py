@@ -23,10 +23,10 @@ from shelfline.plans.workspace import staged
 
 #: About so many labelled texts are used in training.
 TRAINING_TEXTS = 6000
-#: A telling word stands in so many training texts, and its chi-squared value for a category is this high.
+#: A telling word stands in so many training texts. Its link with a category is so strong that, were no word linked
+#: with it, a sample would show one like it in about this share of cases, however many words it has.
 LEAST_TEXTS = 4
-LEAST_CHI_SQUARED = 50.0
-MOST_WORDS = 300
+BY_CHANCE = 1e-3
 FOLDS = 4
 
 NO_WORD = re.compile(r"[\W\d_]+")
@@ -46,8 +46,8 @@ def telling_words(texts: list[np.ndarray], answers: np.ndarray) -> np.ndarray:
     expected = held * positive / n
     spread = expected * (1 - held / n) * (1 - positive / n)
     chi = np.where(held >= LEAST_TEXTS, (both - expected) ** 2 / np.maximum(spread, 1e-9), 0)
-    best = np.argsort(-chi, kind="stable")[:MOST_WORDS]
-    return np.sort(words[best[chi[best] >= LEAST_CHI_SQUARED]])
+    # The tail of the chi-squared distribution falls with exp(-x / 2).
+    return words[chi >= 2 * np.log(max(1, len(words)) / BY_CHANCE)]
 
 
 def _presence(texts: list[np.ndarray], vocabulary: np.ndarray) -> np.ndarray:
@@ -77,11 +77,13 @@ class ToxicityChain:
 def fit_toxicity(labelled: DataFrame, categories: tuple[str, ...]) -> ToxicityChain:
     """Train on ``text`` and one 0/1 column per category; rows with a null in any of them teach nothing.
 
-    The rows are collected, so pass a bounded sample, such as ``labelled_sample`` returns.
+    The rows are collected, so pass a bounded sample, such as ``labelled_sample`` returns. Without any row
+    to learn from, the model gives every text a probability of 0.
     """
     rows = labelled.dropna(subset=["text", *categories]).select("text", *categories).toPandas()
     if rows.empty:
-        raise ValueError("no labelled text to learn from")
+        never = [np.append(np.zeros(earlier), -np.inf) for earlier in range(len(categories))]
+        return ToxicityChain(categories, np.zeros(0, dtype=np.uint64), never)
     rows = rows.sort_values("text", ignore_index=True)
     texts = list(_words(rows["text"]))
     answers = rows[list(categories)].to_numpy(dtype=float)
