@@ -10,7 +10,8 @@ links chain into groups. The join finds every link without comparing all pairs:
   for all sets.
 * Length, positional and suffix filters drop pairs that cannot link. The suffix filter compares in
   which hash ranges the two sets hold an odd number of n-grams: each range that differs stands for an
-  n-gram that only one of them has.
+  n-gram that only one of them has. A sketch of fixed size serves while pairs are formed, and one with about
+  as many ranges as the set has n-grams once they are.
 * Sets that share an n-gram are first compared with a few common partners. Pairs that these links
   already connect need no comparison, so a large group of near copies costs a few links per copy.
 
@@ -26,7 +27,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.word_hashes import distinct, gram_hashes, word_hashes
@@ -86,9 +87,13 @@ def _rare_first(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return np.sort(ranks[_place(grams)] | (grams & np.uint64((1 << (64 - PLACE_BITS)) - 1)))
 
 
-def _odd_ranges(grams: np.ndarray) -> np.ndarray:
-    """One bit for every hash range: whether the set has an odd number of n-grams there."""
-    counts = np.bincount((grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS)
+def _odd_ranges(grams: np.ndarray, range_bits: int = RANGE_BITS) -> np.ndarray:
+    """One bit for every hash range: whether the set has an odd number of n-grams there.
+
+    The lower bits of a hash are its range, so the two halves of a sketch together give the one of half its size.
+    """
+    ranges = 1 << range_bits
+    counts = np.bincount((grams & np.uint64(ranges - 1)).astype(np.int64), minlength=ranges)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -98,12 +103,12 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _sketches(words: int, similarity: Fraction, ranks):
-    """For each text: set id, set size, the prefix of its set, and the odd ranges; the last two once for equal sets."""
+    """For each text: set id, set size, the prefix of its set, and two sketches; the last three once for equal sets."""
     none = np.empty(0, np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, prefixes, odd, seen = [], [], [], [], set()
+            keys, sizes, prefixes, odd, fine, seen = [], [], [], [], [], set()
             for hashes in word_hashes(batch.column("text").to_pylist()):
                 grams = distinct(gram_hashes(hashes, words))
                 n, key = len(grams), _set_id(grams)
@@ -113,9 +118,10 @@ def _sketches(words: int, similarity: Fraction, ranks):
                 sizes.append(n)
                 prefixes.append(_rare_first(grams, ranks.value)[: n - ceil(similarity * n) + 1] if new else none)
                 odd.append(_odd_ranges(grams) if new else none)
+                fine.append(_odd_ranges(grams, max(RANGE_BITS, n.bit_length())) if new else none)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), _lists(prefixes), _lists(odd)],
-                names=["doc_id", "set_id", "n", "prefix", "odd"])
+                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), *map(_lists, (prefixes, odd, fine))],
+                names=["doc_id", "set_id", "n", "prefix", "odd", "fine"])
 
     return run
 
@@ -158,17 +164,34 @@ def _similar_sizes(similarity: Fraction) -> tuple[Column, Column]:
     return (F.least(na, nb) >= F.greatest(na, nb) * s) & (apart <= na + nb - 2 * needed), needed
 
 
-def _partner_pairs(entries: DataFrame, sizes: DataFrame, similarity: Fraction) -> DataFrame:
-    """``src, dst``: every set with the common partners of its prefix n-grams, where the two may link."""
+def _may_link(pairs: DataFrame, sizes: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs ``src, dst`` whose sizes and finer sketches allow a link."""
+    s = float(similarity) - 1e-9
+    a, b = sizes.alias("a"), sizes.alias("b")
+    na, nb = F.col("a.n"), F.col("b.n")
+
+    def as_coarse_as(sketch: str, other: str) -> Column:
+        half = (F.size(sketch) / 2).cast("int")
+        joined = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > F.size(other), joined).otherwise(F.col(sketch))
+
+    differing = F.zip_with(as_coarse_as("a.fine", "b.fine"), as_coarse_as("b.fine", "a.fine"),
+                           lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, x: total + x)
+    # Sets of similar size have sketches of the same size, or one twice as large as the other.
+    similar = F.when(F.least(na, nb) >= F.greatest(na, nb) * s, apart <= na + nb - 2 * F.ceil((na + nb) * (s / (1 + s))))
+    return (pairs.join(a, F.col("src") == F.col("a.set_id")).join(b, F.col("dst") == F.col("b.set_id"))
+            .where(similar).select("src", "dst"))
+
+
+def _partner_pairs(entries: DataFrame) -> DataFrame:
+    """``src, dst``: every set with the common partners of its prefix n-grams."""
     kind = F.pmod("gram", F.lit(CLASSES))
     partner = [F.min_by("set_id", F.xxhash64("set_id", kind, F.lit(turn))) for turn in range(PARTNERS)]
     partners = entries.groupBy("gram").agg(F.array_distinct(F.array(*partner)).alias("partners"))
     pairs = entries.select("gram", "set_id").join(partners, "gram").select("set_id", F.explode("partners").alias("other"))
-    pairs = pairs.where("set_id != other").select(
+    return pairs.where("set_id != other").select(
         F.least("set_id", "other").alias("src"), F.greatest("set_id", "other").alias("dst")).distinct()
-    a, b = sizes.alias("a"), sizes.alias("b")
-    return (pairs.join(a, F.col("src") == F.col("a.set_id")).join(b, F.col("dst") == F.col("b.set_id"))
-            .where(_similar_sizes(similarity)[0]).select("src", "dst"))
 
 
 def _unconnected(entries: DataFrame, labels: DataFrame) -> DataFrame:
@@ -198,7 +221,7 @@ def _verified(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, words: int,
     A bitmap of the documents that hold them goes to the tasks, so no text is shuffled. When it fills up,
     it lets further texts through, whose sets the join after it drops.
     """
-    pairs = staged(pairs, "ngram_pairs")
+    pairs = staged(_may_link(pairs, sizes, similarity), "ngram_pairs")
     paired = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
     marks = texts.sparkSession.sparkContext.broadcast(_marks(sizes.join(paired, "set_id", "left_semi")))
     sets = texts.select("text", _mark().alias("mark")).mapInArrow(_full_sets(words, marks), "set_id bigint, grams array<bigint>")
@@ -229,20 +252,21 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
     ranks = documents.sparkSession.sparkContext.broadcast(_ranks(texts, words))
     sketched = staged(texts.mapInArrow(
         _sketches(words, ratio, ranks),
-        f"doc_id {id_type}, set_id bigint, n int, prefix array<bigint>, odd array<bigint>"), "ngram_sets")
+        f"doc_id {id_type}, set_id bigint, n int, prefix array<bigint>, odd array<bigint>, fine array<bigint>"), "ngram_sets")
 
-    # Equal sets of different batches meet at their n-grams, so the prefixes are shuffled once and nothing else is.
+    # Equal sets of different batches meet at their n-grams. A window needs the prefixes shuffled only once.
     listed = sketched.where("size(prefix) > 0")
-    prefixes = listed.select("set_id", F.posexplode("prefix").alias("place", "gram")).repartition("gram")
-    shared = prefixes.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    entries = staged(prefixes.dropDuplicates(["gram", "set_id"]).join(shared.select("gram"), "gram"), "ngram_entries")
+    prefixes = listed.select("set_id", F.posexplode("prefix").alias("place", "gram"))
+    same = Window.partitionBy("gram")
+    shared = prefixes.select("*", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high"))
+    entries = staged(shared.where("low < high").select("gram", "set_id", "place").dropDuplicates(["gram", "set_id"]), "ngram_entries")
     sizes = staged(listed.drop("prefix").join(entries.select("set_id").distinct(), "set_id", "left_semi")
                    .dropDuplicates(["set_id"]), "ngram_sizes")
 
-    near = _verified(_partner_pairs(entries, sizes, ratio), sizes, texts, words, ratio)
+    near = _verified(_partner_pairs(entries), sizes, texts, words, ratio)
     nodes = sizes.select(F.col("set_id").alias("node"))
     labels = staged(connected_components(nodes, near).toDF("set_id", "label"), "ngram_labels")
-    labelled = _unconnected(entries, labels).join(sizes.drop("doc_id"), "set_id")
+    labelled = _unconnected(entries, labels).join(sizes.select("set_id", "n", "odd"), "set_id")
     far = _verified(_other_pairs(labelled, ratio), sizes, texts, words, ratio)
     labels = staged(connected_components(nodes, near.unionByName(far)), "ngram_labels")
 
