@@ -100,7 +100,7 @@ def infer_types(tokens_null: DataFrame, columns: list[str] | None = None) -> Dat
     columns = columns or PASS_THROUGH_COLUMNS
     aggs = []
     for c in columns:
-        v = F.col(c)
+        v = F.col(f"`{c}`")
         as_int = v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull()
         aggs += [F.count(v).alias(f"{c}__n"),
                  F.count_if(v.isNotNull() & ~as_int).alias(f"{c}__not_int"),
@@ -108,13 +108,12 @@ def infer_types(tokens_null: DataFrame, columns: list[str] | None = None) -> Dat
                  F.count_if(v.isNotNull() & ~v.isin(BOOLEAN_WORDS)).alias(f"{c}__not_bool")]
     wide = tokens_null.agg(*aggs)
 
-    def kind(c: str) -> Column:
-        n = F.col(f"{c}__n")
-        return (F.when(n == 0, "string").when(F.col(f"{c}__not_int") == 0, "bigint")
-                .when(F.col(f"{c}__not_num") == 0, "double")
-                .when(F.col(f"{c}__not_bool") == 0, "boolean").otherwise("string"))
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), kind(c).alias("inferred_type"),
-                              F.col(f"{c}__n").cast("bigint").alias("non_null")) for c in columns])
+    def about(c: str) -> Column:
+        counted = lambda part: F.col(f"`{c}__{part}`")
+        kind = (F.when(counted("n") == 0, "string").when(counted("not_int") == 0, "bigint")
+                .when(counted("not_num") == 0, "double").when(counted("not_bool") == 0, "boolean").otherwise("string"))
+        return F.struct(F.lit(c).alias("column_name"), kind.alias("inferred_type"), counted("n").cast("bigint").alias("non_null"))
+    rows = F.array(*map(about, columns))
     return wide.select(F.inline(rows))
 
 

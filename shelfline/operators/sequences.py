@@ -8,6 +8,8 @@ per segment carries values across segment borders. No task ever holds more than
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,16 +52,27 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str,
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: Column,
                 segment: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this row."""
+    return _running(df, keys, order, value, segment, name, F.sum,
+                    lambda earlier, local: F.coalesce(earlier, F.lit(0)) + local)
+
+
+def running_max(df: DataFrame, keys: list[str], order: list[str], value: Column,
+                segment: Column, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the key's rows up to and including this row."""
+    return _running(df, keys, order, value, segment, name, F.max, F.greatest)
+
+
+def _running(df: DataFrame, keys: list[str], order: list[str], value: Column, segment: Column, name: str,
+             aggregate: Callable, combined: Callable) -> DataFrame:
     seg = "_segment"
     d = df.withColumn(seg, segment).withColumn("_value", value)
-    hits = F.col("_value")
     in_segment = (Window.partitionBy(*keys, seg).orderBy(*_ordered(order, True))
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_local", F.sum(hits).over(in_segment))
-    totals = d.groupBy(*keys, seg).agg(F.sum(hits).alias("_total"))
+    d = d.withColumn("_local", aggregate("_value").over(in_segment))
+    totals = d.groupBy(*keys, seg).agg(aggregate("_value").alias("_total"))
     before = (Window.partitionBy(*keys).orderBy(seg)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")
+    offsets = totals.withColumn("_offset", aggregate("_total").over(before)).drop("_total")
     return (d.join(offsets, [*keys, seg], "left")
-             .withColumn(name, F.col("_offset") + F.col("_local"))
+             .withColumn(name, combined(F.col("_offset"), F.col("_local")))
              .drop("_local", "_offset", "_value", seg))
