@@ -48,12 +48,15 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     return events.groupBy("run_id").agg(last.alias("run")).select("run.*")
 
 
-def log_runs(exports: DataFrame, root: str, status: str, job: str) -> None:
-    """Log one run of a job for every export; call it when the job starts and again when it has ended."""
-    now = F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None)).cast("timestamp_ntz")
-    run = F.concat_ws("-", F.lit(job), "export_id")
-    _append(exports.select(run.alias("run_id"), "export_id", F.lit(1).alias("attempt"), now.alias("started_at"),
-                           F.when(F.lit(status != "started"), now).alias("finished_at"), F.lit(status).alias("status")), root)
+def log_runs(exports: DataFrame, root: str, status: str, job: str, started_at: dt.datetime) -> None:
+    """Log one run per export for a job that merges them together; call it when the job starts and when it has ended."""
+    _append(exports.select("export_id").limit(0), root)  # so that there is a log to read
+    earlier = (run_log(exports.sparkSession, root).where(~F.col("run_id").startswith(job))
+               .groupBy("export_id").agg(F.max("attempt").alias("earlier")))
+    ended = F.lit(None if status == "started" else dt.datetime.now(dt.UTC).replace(tzinfo=None)).cast("timestamp_ntz")
+    _append(exports.join(earlier, "export_id", "left").select(
+        F.concat_ws("-", F.lit(job), "export_id").alias("run_id"), "export_id", (F.coalesce("earlier", F.lit(0)) + 1).alias("attempt"),
+        F.lit(started_at).cast("timestamp_ntz").alias("started_at"), ended.alias("finished_at"), F.lit(status).alias("status")), root)
 
 
 def create_store(table: DataFrame, latest: DataFrame, runs: DataFrame, root: str) -> None:
