@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, folder)`` and returns a lazy DataFrame; the folder holds one
 ``<table>.parquet`` per table (``catalog_records``, ``catalog_exports``, ``games_current``,
-``inbox_lines``, ``load_runs``).
+``inbox_lines``, ``load_runs``, ``market_records``, ``market_exports``).
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from shelfline.functions.numbers import whole_number_or_fail
 from shelfline.functions.prices import is_free, parse_price
 from shelfline.functions.reviews import is_scored, is_sparse, parse_review
 from shelfline.functions.sink_text import encode_array_text
-from shelfline.operators import (analytics, graphs, history, listings, models, names, quality,
-                                 rules, runs, sketches)
+from shelfline.operators import (analytics, deliveries, graphs, history, listings, models, names, quality,
+                                 rules, runs, similar, sketches)
 from shelfline.operators.cleaning import (REVIEW_COLUMNS, REVIEW_PARTS, clean_catalog,
                                           drop_raw_reviews, expand_reviews, missing_tokens_to_null)
 from shelfline.plans import table_jobs
@@ -358,6 +358,10 @@ def duplicate_name_listings(spark, folder):
     return names.duplicate_name_pairs(latest(spark, folder, "name"))
 
 
+def similar_listings(spark, folder, k: int = 10):
+    return similar.similar_listings(latest(spark, folder, *similar.ITEM_COLUMNS), k)
+
+
 def studio_groups(spark, folder):
     cur = latest(spark, folder, "developer", "publisher")
     nodes = (cur.select(F.col("developer").alias("node"))
@@ -385,6 +389,12 @@ def tag_association_rules(spark, folder):
     return rules.tag_association_rules(latest(spark, folder, "popular_tags"))
 
 
+# --- second store --------------------------------------------------------------------------------------
+
+def assemble_partial_deliveries(spark, folder):
+    return deliveries.assemble_deliveries(tables.market_records(spark, folder), tables.market_exports(spark, folder))
+
+
 # --- CSV inbox held as a table of lines --------------------------------------------------------------
 
 def inbox_file_checks(spark, folder):

@@ -49,3 +49,13 @@ def inbox_lines(spark: SparkSession, folder: str) -> DataFrame:
 def load_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Run log of the incremental load."""
     return read_table(spark, folder, "load_runs")
+
+
+def market_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CSV records of the second store's deliveries, with the columns of ``catalog_records``."""
+    return read_table(spark, folder, "market_records")
+
+
+def market_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per delivery of the second store; deliveries of one crawl share file name and crawl time."""
+    return read_table(spark, folder, "market_exports")
