@@ -96,20 +96,6 @@ def listing_versions(rows: DataFrame, tracked: list[str] | None = None) -> DataF
         F.col("line_no").alias("start_line_no"), F.col("export_id").alias("start_export_id"))
 
 
-def merge_versions(history: DataFrame, new_rows: DataFrame, all_rows: DataFrame,
-                   tracked: list[str] | None = None) -> DataFrame:
-    """Merge newly crawled rows into a version table.
-
-    Listings without new rows keep their versions untouched. For listings with new rows the
-    versions are rebuilt from all of their rows (``all_rows``, e.g. the clean history folder), which
-    closes their open version and stays correct when a late export falls between two older crawls.
-    """
-    touched = new_rows.select(*KEY).distinct()
-    kept = history.join(touched, KEY, "left_anti")
-    rebuilt = listing_versions(all_rows.join(touched, KEY, "left_semi"), tracked)
-    return kept.unionByName(rebuilt)
-
-
 def catalog_growth(clean: DataFrame, exports: DataFrame) -> DataFrame:
     """Per counted export in crawl order: listings, new listings and listings gone since the last."""
     counted = running_sum(counted_exports(exports).select("export_id", "exported_at"), [], CRAWL_ORDER,

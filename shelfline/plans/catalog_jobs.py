@@ -20,7 +20,7 @@ from shelfline.operators import (analytics, deliveries, graphs, history, listing
                                  rules, runs, similar, sketches)
 from shelfline.operators.cleaning import (REVIEW_COLUMNS, REVIEW_PARTS, clean_catalog,
                                           drop_raw_reviews, expand_reviews, missing_tokens_to_null)
-from shelfline.plans import table_jobs
+from shelfline.plans import table_jobs, version_history
 from shelfline.plans.workspace import new_work_dir
 from shelfline.sources import csv_lines, tables
 
@@ -282,21 +282,16 @@ def catalog_growth(spark, folder):
     return history.catalog_growth(kept(spark, folder), tables.catalog_exports(spark, folder))
 
 
-def listing_history_scd2(spark, folder):
-    """Versions built from the exports delivered first, then merged with the later deliveries.
-
-    The merge closes the open versions of changed listings; it yields the same table as building
-    the history from all exports at once.
-    """
+def listing_history_scd2(spark, folder, days: int = 30):
+    """The stored version history after two loads: older deliveries first, then those of the last ``days``."""
+    root = new_work_dir(spark, "listing_history")
     exports = tables.catalog_exports(spark, folder)
-    rows = history.keyed_rows(clean(spark, folder), exports)
-    first_half = exports.orderBy("delivered_at", "export_id").limit(
-        max(1, exports.count() // 2)).select("export_id")
-    early = rows.join(first_half, "export_id", "left_semi")
-    late = rows.join(first_half, "export_id", "left_anti")
-    versions = history.listing_versions(early)
-    merged = history.merge_versions(versions, late, rows)
-    return merged.drop("start_line_no", "start_export_id")
+    newest = exports.select(F.max("delivered_at")).scalar()
+    recent = F.col("delivered_at") > newest - F.make_dt_interval(F.lit(days))
+    version_history.create_history(spark, root)
+    for part in (exports.where(~recent), exports.where(recent)):
+        version_history.merge_crawls(history.keyed_rows(clean(spark, folder), part), root)
+    return version_history.version_history(spark, root)
 
 
 def export_lateness(spark, folder):
