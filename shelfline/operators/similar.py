@@ -68,27 +68,28 @@ def _least_shared(size: Column, percent: int) -> Column:
 
 
 def _lookups(classes: DataFrame, percent: int, prefix: str) -> DataFrame:
-    """One row per item of a class's beginning, where a match must share one."""
+    """One row per item of a class's beginning, where a match must share one; ``left`` counts it and those after it."""
     size = F.size("items")
     beginning = F.slice("items", F.lit(1), size - _least_shared(size, percent) + 1)
-    return classes.select(F.explode(beginning).alias("item"), F.col("class").alias(f"{prefix}class"),
-                          F.col("items").alias(f"{prefix}items"), size.alias(f"{prefix}size"))
+    return (classes.select("class", "items", size.alias("size"), F.posexplode(beginning).alias("position", "item"))
+            .select("item", (F.col("size") - F.col("position")).alias(f"{prefix}left"),
+                    *[F.col(c).alias(prefix + c) for c in ("class", "items", "size")]))
 
 
 def _nearest_classes(waiting: DataFrame, classes: DataFrame, percent: int, k: int) -> DataFrame:
     """The ``k`` best other classes of each waiting one, among those at least ``percent`` alike.
 
-    Two classes meet at every item that both beginnings hold; the pair counts at their first common one.
+    Two classes meet at every item that both beginnings hold; the pair counts at their first common one, so
+    the items left from there on bound what they share. The small table is spread over all tasks first, since
+    the work lies in the pairs.
     """
-    a, b = F.col("a_size"), F.col("b_size")
-    common = F.array_intersect("a_items", "b_items")
-    shared = F.col("shared")
-    pairs = (_lookups(waiting, percent, "a_").join(_lookups(classes, percent, "b_"), "item")
-             .where((F.col("a_class") != F.col("b_class")) & (b * 100 >= a * percent) & (a * 100 >= b * percent))
-             .select("item", "a_class", "b_class", (a + b).alias("sizes"), common.alias("common"))
+    sizes, shared = F.col("a_size") + F.col("b_size"), F.size("common")
+    spread = waiting.repartition(int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions")), "class")
+    pairs = (_lookups(spread, percent, "a_").join(_lookups(classes, percent, "b_"), "item")
+             .where((F.least("a_left", "b_left") * (100 + percent) >= sizes * percent) & (F.col("a_class") != F.col("b_class")))
+             .select("item", "a_class", "b_class", sizes.alias("sizes"), F.array_intersect("a_items", "b_items").alias("common"))
              .where(F.array_min("common") == F.col("item"))
-             .select("a_class", "b_class", "sizes", F.size("common").alias("shared"))
-             .where(shared * 100 >= (F.col("sizes") - shared) * percent))
+             .where(shared * (100 + percent) >= F.col("sizes") * percent))
     best = Window.partitionBy("class").orderBy(F.desc("similarity"), "other")
     return (pairs.select(F.col("a_class").alias("class"), F.col("b_class").alias("other"),
                          (shared / (F.col("sizes") - shared)).alias("similarity"))

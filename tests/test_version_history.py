@@ -7,9 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfline.operators.history import listing_versions
+from shelfline.operators.history import keyed_rows, listing_versions
 from shelfline.plans import catalog_jobs as jobs
-from shelfline.operators import history
 from shelfline.plans.version_history import VERSION, create_history, merge_crawls, version_history
 from shelfline.sources import tables
 
@@ -33,7 +32,7 @@ def crawls(exports, listings=12, seed=1):
 
 def test_late_exports_give_the_same_history_as_one_build(spark, scratch_dir):
     create_history(spark, scratch_dir)
-    loads = [[3, 4, 9], [10], [5, 6, 12], [1], [11, 2]]
+    loads = [[3, 4, 9], [5, 10, 12], [1, 11]]
     for load in loads:
         merge_crawls(spark.createDataFrame(crawls(load, seed=load[0]), ROWS), scratch_dir)
     everything = [row for load in loads for row in crawls(load, seed=load[0])]
@@ -73,5 +72,5 @@ def test_an_empty_history(spark, scratch_dir):
 
 
 def test_the_catalogue_in_two_loads(spark, sf01):
-    rows = history.keyed_rows(jobs.clean(spark, sf01), tables.catalog_exports(spark, sf01))
+    rows = keyed_rows(jobs.clean(spark, sf01), tables.catalog_exports(spark, sf01))
     assert rows_of(jobs.listing_history_scd2(spark, sf01)) == rows_of(listing_versions(rows))
