@@ -102,12 +102,21 @@ def kind_breakdown(latest: DataFrame) -> DataFrame:
                  F.count_if(F.col("original_price").isNotNull()).alias("priced_listings")))
 
 
-def discount_depth(latest: DataFrame) -> DataFrame:
+def is_discounted() -> Column:
+    """True when both prices are finite and the discount price is below a positive original price."""
     o, d = F.col("original_price"), F.col("discount_price")
     finite = ~F.isnan(o) & ~F.isnan(d) & (F.abs(o) < F.lit(float("inf"))) & (F.abs(d) < F.lit(float("inf")))
-    return (latest.where(o.isNotNull() & d.isNotNull() & finite & (o > 0) & (d < o))
-            .select(*KEY, "original_price", "discount_price",
-                    (F.lit(100.0) * (F.lit(1.0) - d / o)).alias("discount_pct")))
+    return F.coalesce(finite & (o > 0) & (d < o), F.lit(False))
+
+
+def discount_pct() -> Column:
+    """The discount in percent, NULL without one."""
+    return F.when(is_discounted(), F.lit(100.0) * (F.lit(1.0) - F.col("discount_price") / F.col("original_price")))
+
+
+def discount_depth(latest: DataFrame) -> DataFrame:
+    return (latest.where(is_discounted())
+            .select(*KEY, "original_price", "discount_price", discount_pct().alias("discount_pct")))
 
 
 def price_band(price: Column, free: Column, edges: list[float] | None = None) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.analytics import discount_pct, is_discounted
 from shelfline.operators.listings import KEY, counted_exports, latest_rows, with_listing_key
 from shelfline.functions.dates import seconds_between
 from shelfline.operators.sequences import running_count, running_sum, with_neighbour
@@ -53,6 +54,23 @@ def free_to_paid_switches(obs: DataFrame) -> DataFrame:
                   .select(*KEY, "export_id", "exported_at", F.col("is_free").alias("became_free")))
 
 
+def sale_periods(obs: DataFrame) -> DataFrame:
+    """Every unbroken run of discounted observations of a listing; crawls without a price or the listing don't end it.
+
+    ``ended_at`` is the crawl that first showed the listing at full price again, NULL while the sale lasts.
+    """
+    priced = obs.where(F.col("original_price").isNotNull()).select(
+        *KEY, *CRAWL_ORDER, "discount_price", discount_pct().alias("pct"), is_discounted().alias("on_sale"))
+    linked = with_neighbour(priced, KEY, CRAWL_ORDER, ["on_sale"], crawl_day())
+    linked = with_neighbour(linked, KEY, CRAWL_ORDER, ["exported_at"], crawl_day(), name="next", forward=True)
+    sales = (linked.where("on_sale").withColumn("starts", ~F.coalesce("prev.on_sale", F.lit(False))))
+    last = F.struct(*CRAWL_ORDER)
+    return (running_count(sales, KEY, CRAWL_ORDER, "starts", crawl_day(), "sale_no").groupBy(*KEY, "sale_no")
+            .agg(F.min("exported_at").alias("started_at"), F.max("exported_at").alias("last_seen_at"),
+                 F.max_by("next.exported_at", last).alias("ended_at"), F.count(F.lit(1)).alias("crawls"),
+                 F.min("discount_price").alias("lowest_price"), F.max("pct").alias("deepest_pct")))
+
+
 def review_growth(obs: DataFrame) -> DataFrame:
     """Growth of all_review_count from a listing's first to its last counted observation."""
     counted = obs.where(F.col("all_review_count").isNotNull())

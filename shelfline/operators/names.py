@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shelfline.operators.analytics import is_discounted
 from shelfline.operators.listings import KEY
 
 
@@ -36,3 +37,24 @@ def duplicate_name_pairs(latest: DataFrame) -> DataFrame:
     b = named.select(F.col("listing_kind").alias("kind_b"), F.col("listing_id").alias("id_b"), "norm_name")
     before = (F.col("kind_a") < F.col("kind_b")) | ((F.col("kind_a") == F.col("kind_b")) & (F.col("id_a") < F.col("id_b")))
     return a.join(b, "norm_name").where(before).select("kind_a", "id_a", "kind_b", "id_b", "norm_name")
+
+
+def _lowest_prices(latest: DataFrame, store: str) -> DataFrame:
+    """Per listing kind and normalised name, one store's listings with a usable price and the lowest of these."""
+    sale = is_discounted() & (F.col("discount_price") >= 0)
+    price = F.when(sale, F.col("discount_price")).otherwise(F.col("original_price"))
+    priced = latest.withColumn("price", price).where((F.col("price") >= 0) & (F.col("price") < float("inf")))
+    return (priced.where(F.col("name").isNotNull()).select("listing_kind", "price", normalized_name(F.col("name")).alias("norm_name"))
+            .where(F.col("norm_name") != "").groupBy("listing_kind", "norm_name")
+            .agg(F.count(F.lit(1)).alias(f"{store}_listings"), F.min("price").alias(f"{store}_price")))
+
+
+def compare_store_prices(store: DataFrame, market: DataFrame) -> DataFrame:
+    """The games that both current catalogues price, matched by kind and normalised name, and where each is cheaper.
+
+    Each store is reduced to one row per game before the join, so names shared by many listings make no pairs.
+    """
+    a, b = F.col("store_price"), F.col("market_price")
+    cheaper = F.when(a < b, "store").when(b < a, "market").otherwise("same")
+    return (_lowest_prices(store, "store").join(_lowest_prices(market, "market"), ["listing_kind", "norm_name"])
+            .select("listing_kind", "norm_name", "store_listings", "market_listings", a, b, cheaper.alias("cheaper")))

@@ -45,8 +45,10 @@ def latest(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
                                          list(columns) if columns else None)
 
 
-def observations(spark: SparkSession, folder: str) -> DataFrame:
-    return history.observations(clean(spark, folder), tables.catalog_exports(spark, folder))
+def observations(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Each listing's row in each export that counts, with these clean columns; only they are read."""
+    rows = clean(spark, folder).select(*RAW_KEYS, "url", *columns)
+    return history.observations(rows, tables.catalog_exports(spark, folder))
 
 
 # --- cleaning steps, one column group at a time -------------------------------------------------
@@ -267,15 +269,19 @@ def stale_listings(spark, folder, days: int = 30):
 # --- crawl history -----------------------------------------------------------------------------------
 
 def price_change_events(spark, folder):
-    return history.price_change_events(observations(spark, folder))
+    return history.price_change_events(observations(spark, folder, "original_price"))
 
 
 def free_to_paid_switches(spark, folder):
-    return history.free_to_paid_switches(observations(spark, folder))
+    return history.free_to_paid_switches(observations(spark, folder, "original_price", "is_free"))
 
 
 def review_growth(spark, folder):
-    return history.review_growth(observations(spark, folder))
+    return history.review_growth(observations(spark, folder, "all_review_count"))
+
+
+def sale_periods(spark, folder):
+    return history.sale_periods(observations(spark, folder, "original_price", "discount_price"))
 
 
 def catalog_growth(spark, folder):
@@ -390,6 +396,18 @@ def assemble_partial_deliveries(spark, folder):
     return deliveries.assemble_deliveries(tables.market_records(spark, folder), tables.market_exports(spark, folder))
 
 
+def market_latest(spark, folder, *columns: str) -> DataFrame:
+    """The second store's current catalogue; with ``columns``, only those clean columns are carried."""
+    records = assemble_partial_deliveries(spark, folder).select(*RAW_KEYS, *tables.RAW_TEXT_COLUMNS)
+    return listings.latest_listing_state(clean_catalog(records, check_empty=False), tables.market_exports(spark, folder),
+                                         list(columns) if columns else None)
+
+
+def compare_store_prices(spark, folder):
+    columns = ["name", "original_price", "discount_price"]
+    return names.compare_store_prices(latest(spark, folder, *columns), market_latest(spark, folder, *columns))
+
+
 # --- CSV inbox held as a table of lines --------------------------------------------------------------
 
 def inbox_file_checks(spark, folder):
