@@ -24,12 +24,17 @@ from shelfline.sources.tables import RAW_TEXT_COLUMNS
 RAW_SCHEMA = "export_id bigint, line_no bigint, " + ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS)
 # Buckets of listing keys for the price-event table: a batch rewrites only the buckets it touches.
 EVENT_BUCKETS = 64
+# Size of the files that one micro-batch takes together.
+BATCH_BYTES = 1 << 30
 
 
-def record_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw records of export files as they land (fixed all-text schema, oldest files first)."""
-    return (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def record_stream(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Raw records of export files as they land (fixed all-text schema, oldest files first).
+
+    A micro-batch takes all files that wait, up to ``batch_bytes``. Each batch has a fixed cost, however
+    small its files are, so a backlog of many exports is not read one file at a time.
+    """
+    return spark.readStream.schema(RAW_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
 
 
 def _run(writer, checkpoint: str) -> StreamingQuery:
