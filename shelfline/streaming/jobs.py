@@ -160,7 +160,8 @@ def price_changes(stream: DataFrame, exports: DataFrame, observed: str, events:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id))
+        newest = latest_rows(batch, keys=[*KEY, "export_id"], recency=["line_no"])
+        rows = newest.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(observed))
         touched = [r.bucket for r in spark.read.parquet(observed).where(F.col("batch_id") == batch_id)
@@ -168,15 +169,15 @@ def price_changes(stream: DataFrame, exports: DataFrame, observed: str, events:
         if not touched:
             return
         seen = spark.read.parquet(observed).where(F.col("bucket").isin(touched)).drop("batch_id")
-        obs = latest_rows(seen.dropDuplicates([*KEY, "export_id", "line_no"]),
-                          keys=[*KEY, "export_id"], recency=["line_no"])
+        obs = latest_rows(seen, keys=[*KEY, "export_id"], recency=["line_no"])
         changed = price_change_events(obs).withColumn("bucket", bucket)
         # One marker row per touched bucket, so a bucket whose events all vanished is still replaced.
         markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in changed.schema.fields if f.name != "bucket"],
             F.col("bucket").cast(changed.schema["bucket"].dataType).alias("bucket"))
-        (changed.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket").parquet(events))
+        # The rows of a bucket are brought together first, or every task would write a file to every bucket.
+        (changed.unionByName(markers).hint("rebalance", "bucket").write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(events))
 
     return _run(keyed.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
 

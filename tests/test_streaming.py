@@ -50,3 +50,12 @@ def test_dedup_reads_a_backlog_together(spark, exports, landing):
         spark, landing, lambda stream, root: jobs.dedup_append(stream, exports, f"{root}/out", f"{root}/checkpoint"),
         lambda root: spark.read.parquet(f"{root}/out").select("export_id", "line_no"))
     assert rows == [(i, n) for i in range(EXPORTS - 1) for n in (2, 3)]
+
+
+def test_price_changes_of_a_backlog(spark, exports, landing):
+    rows = one_batch_or_many(
+        spark, landing, lambda stream, root: jobs.price_changes(stream, exports, f"{root}/seen", f"{root}/out", f"{root}/checkpoint"),
+        lambda root: jobs.price_events_table(spark, f"{root}/out").select("listing_id", "export_id", "old_price", "new_price"))
+    assert rows == [(n, *change) for n in (2, 3) for change in ((0, 2.0, 0.0), (2, 1.0, 2.0), (3, 4.0, 3.0), (4, 0.0, 4.0))]
+    folders = [names for _, _, names in os.walk(f"{landing}/out") if any(name.endswith(".parquet") for name in names)]
+    assert folders and all(sum(name.endswith(".parquet") for name in names) == 1 for names in folders)
