@@ -59,3 +59,10 @@ def test_price_changes_of_a_backlog(spark, exports, landing):
     assert rows == [(n, *change) for n in (2, 3) for change in ((0, 2.0, 0.0), (2, 1.0, 2.0), (3, 4.0, 3.0), (4, 0.0, 4.0))]
     folders = [names for _, _, names in os.walk(f"{landing}/out") if any(name.endswith(".parquet") for name in names)]
     assert folders and all(sum(name.endswith(".parquet") for name in names) == 1 for names in folders)
+
+
+def test_quality_counts_of_a_backlog(spark, landing):
+    rows = one_batch_or_many(
+        spark, landing, lambda stream, root: jobs.quality_counts(stream, f"{root}/out", f"{root}/checkpoint"),
+        lambda root: jobs.quality_counts_table(spark, f"{root}/out").select("export_id", "rows_in", "rows_out"))
+    assert rows == [(i, 3, 3) for i in range(EXPORTS)]
