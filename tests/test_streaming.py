@@ -66,3 +66,10 @@ def test_quality_counts_of_a_backlog(spark, landing):
         spark, landing, lambda stream, root: jobs.quality_counts(stream, f"{root}/out", f"{root}/checkpoint"),
         lambda root: jobs.quality_counts_table(spark, f"{root}/out").select("export_id", "rows_in", "rows_out"))
     assert rows == [(i, 3, 3) for i in range(EXPORTS)]
+
+
+def test_latest_state_of_a_backlog(spark, exports, landing):
+    rows = one_batch_or_many(
+        spark, landing, lambda stream, root: jobs.latest_state(stream, exports, f"{root}/out", f"{root}/checkpoint"),
+        lambda root: jobs.latest_state_table(spark, f"{root}/out").select("listing_id", "export_id"))
+    assert rows == [(2, 3), (3, 3)]
