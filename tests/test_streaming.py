@@ -73,3 +73,10 @@ def test_latest_state_of_a_backlog(spark, exports, landing):
         spark, landing, lambda stream, root: jobs.latest_state(stream, exports, f"{root}/out", f"{root}/checkpoint"),
         lambda root: jobs.latest_state_table(spark, f"{root}/out").select("listing_id", "export_id"))
     assert rows == [(2, 3), (3, 3)]
+
+
+def test_clean_rows_of_a_backlog(spark, exports, landing):
+    rows = one_batch_or_many(
+        spark, landing, lambda stream, root: jobs.clean_append(stream, exports, f"{root}/out", f"{root}/checkpoint"),
+        lambda root: spark.read.parquet(f"{root}/out").select("export_id", "line_no"))
+    assert rows == [(i, n) for i in range(EXPORTS) for n in (2, 3, 3)]
