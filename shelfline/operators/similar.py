@@ -1,99 +1,163 @@
-"""Listings alike in tags and genres: an exact top-k similarity join."""
+"""Listings alike in tags and genres: an exact top-k similarity join.
+
+Listings have about a dozen of rather few items, so most of them share some, and an index of items rules out
+few pairs. The sets are compared as rows of 0/1 matrices instead: a matrix product counts the shared items of
+millions of pairs at once. Blocks of bounded size are compared with each other in tasks of their own. Only
+the best matches leave a task, so the work grows with the square of the distinct sets, but neither the memory
+of a task nor the rows between tasks do.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.llm.vectors import runs
 from shelfline.operators.listings import KEY
 from shelfline.plans.workspace import staged
 
 ITEM_COLUMNS = ["popular_tags", "genre"]
-# Least similarity in percent that each pass looks for. The last pass takes any shared item.
-THRESHOLDS = [60, 40, 25, 0]
+#: Sets in a block, about, and the least number of blocks, so that few sets use several tasks as well.
+BLOCK = 1 << 15
+LEAST_BLOCKS = 8
+#: Sets that are compared at once, and the most cells of the matrix that holds them.
+TILE = 2048
+CELLS = 1 << 24
 
 
 def similar_listings(latest: DataFrame, k: int = 10) -> DataFrame:
     """Per listing, the ``k`` others that share the largest part of their distinct tags and genres.
 
-    Listings with the same items form one class, so copies are compared once. Each pass finds all
-    pairs of classes above a threshold, and only classes still short of ``k`` matches enter the next,
-    lower one. A high threshold needs few shared items to be looked up, the rarest ones; the more
-    listings there are, the earlier most of them have their matches. Listings without items have none.
+    Listings with the same items form one class, so copies are compared once. Listings without items have no
+    matches.
     """
-    listings = staged(_ranked_items(latest), "similar_items")
+    listings = staged(_numbered_items(latest), "similar_items")
     order = Window.partitionBy("items").orderBy(*KEY)
     classes = staged(
         listings.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
         .groupBy("items").agg(F.sort_array(F.collect_list(F.struct(*KEY))).alias("members"))
         .select(F.col("members")[0].alias("class"), "items", "members"), "similar_classes")
     members = classes.select(F.col("class").alias("other"), "members")
-    own = F.size("members")
-    waiting, passes = classes, []
-    for percent in THRESHOLDS:
-        found = staged(_nearest_classes(waiting, classes, percent, k).join(members, "other"), "similar_matches")
-        reached = found.groupBy("class").agg(F.sum(own).alias("matches"))
-        short = F.coalesce("matches", F.lit(0)) + own <= k
-        checked = waiting.join(reached, "class", "left")
-        if percent:
-            done = checked.where(~short).select("class")
-            waiting = staged(checked.where(short).select(*classes.columns), "similar_waiting")
-            found = found.join(done, "class", "left_semi")
-        passes.append(found.select("class", "similarity", "members"))
-        if waiting.isEmpty():
-            break
-    matches = classes.select("class", F.lit(1.0).alias("similarity"), "members")
-    for found in passes:
-        matches = matches.unionByName(found)
+    matches = _nearest_classes(classes, k + 1).join(members, "other").select("class", "similarity", "members")
     return _per_listing(listings.join(classes.select("items", "class"), "items"), matches, k)
 
 
-def _ranked_items(latest: DataFrame) -> DataFrame:
-    """Per listing, its distinct items as ascending numbers, rare items first."""
+def _numbered_items(latest: DataFrame) -> DataFrame:
+    """Per listing, its distinct items as ascending numbers."""
     fields = [latest.select(*KEY, F.lit(c).alias("field"), F.explode(F.array_distinct(c)).alias("text"))
               for c in ITEM_COLUMNS]
     rows = staged(reduce(DataFrame.unionByName, fields).where(F.col("text").isNotNull()), "similar_texts")
     # One row per distinct item: the window runs over the vocabulary, not the listings.
-    numbers = (rows.groupBy("field", "text").agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("item", F.row_number().over(Window.orderBy("n", "field", "text"))).drop("n"))
+    numbers = (rows.select("field", "text").distinct()
+               .withColumn("item", F.row_number().over(Window.orderBy("field", "text"))))
     return (rows.join(numbers, ["field", "text"])
             .groupBy(*KEY).agg(F.sort_array(F.collect_list("item")).alias("items")))
 
 
-def _least_shared(size: Column, percent: int) -> Column:
-    """Items that a set of this size shares with any other at least ``percent`` alike."""
-    return F.greatest(F.lit(1), F.ceil(size * percent / 100)).cast("int")
+class Sets:
+    """Sets of item numbers, ordered by the key of their class."""
+
+    def __init__(self, pieces: list[pa.RecordBatch]):
+        table = pa.Table.from_batches(pieces).sort_by([(c, "ascending") for c in KEY]).combine_chunks()
+        self.keys = table.select(KEY)
+        items = table.column("items").combine_chunks()
+        self.sizes = items.value_lengths().to_numpy()
+        self.ends = np.concatenate(([0], np.cumsum(self.sizes)))
+        self.items = items.flatten().to_numpy()
 
+    def tiles(self, width: int) -> Iterator[slice]:
+        """Stretches of sets whose matrix of so many columns has a bounded size."""
+        step = max(1, min(TILE, CELLS // max(1, width)))
+        return (slice(at, min(at + step, len(self.sizes))) for at in range(0, len(self.sizes), step))
 
-def _lookups(classes: DataFrame, percent: int, prefix: str) -> DataFrame:
-    """One row per item of a class's beginning, where a match must share one; ``left`` counts it and those after it."""
-    size = F.size("items")
-    beginning = F.slice("items", F.lit(1), size - _least_shared(size, percent) + 1)
-    return (classes.select("class", "items", size.alias("size"), F.posexplode(beginning).alias("position", "item"))
-            .select("item", (F.col("size") - F.col("position")).alias(f"{prefix}left"),
-                    *[F.col(c).alias(prefix + c) for c in ("class", "items", "size")]))
+    def matrix(self, tile: slice, known: np.ndarray) -> np.ndarray:
+        """A row for each set and a column for each known item: 1 where the set has the item."""
+        items = self.items[self.ends[tile.start] : self.ends[tile.stop]]
+        rows = np.repeat(np.arange(tile.stop - tile.start), self.sizes[tile])
+        columns = np.minimum(np.searchsorted(known, items), len(known) - 1)
+        held = known[columns] == items
+        out = np.zeros((tile.stop - tile.start, len(known)), dtype=np.float32)
+        out[rows[held], columns[held]] = 1
+        return out
 
 
-def _nearest_classes(waiting: DataFrame, classes: DataFrame, percent: int, k: int) -> DataFrame:
-    """The ``k`` best other classes of each waiting one, among those at least ``percent`` alike.
+def nearest_sets(own: Sets, others: Sets, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of the set, place of the other and similarity of the ``k`` best matches of each own set, best first.
 
-    Two classes meet at every item that both beginnings hold; the pair counts at their first common one, so
-    the items left from there on bound what they share. The small table is spread over all tasks first, since
-    the work lies in the pairs.
+    Ties go to the earlier of the others. Sets that share nothing don't match.
     """
-    sizes, shared = F.col("a_size") + F.col("b_size"), F.size("common")
-    spread = waiting.repartition(int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions")), "class")
-    pairs = (_lookups(spread, percent, "a_").join(_lookups(classes, percent, "b_"), "item")
-             .where((F.least("a_left", "b_left") * (100 + percent) >= sizes * percent) & (F.col("a_class") != F.col("b_class")))
-             .select("item", "a_class", "b_class", sizes.alias("sizes"), F.array_intersect("a_items", "b_items").alias("common"))
-             .where(F.array_min("common") == F.col("item"))
-             .where(shared * (100 + percent) >= F.col("sizes") * percent))
-    best = Window.partitionBy("class").orderBy(F.desc("similarity"), "other")
-    return (pairs.select(F.col("a_class").alias("class"), F.col("b_class").alias("other"),
-                         (shared / (F.col("sizes") - shared)).alias("similarity"))
-            .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).drop("n"))
+    # Quotients of larger numbers can lie too close together for the short type.
+    kind = np.float32 if own.sizes.max() + others.sizes.max() < 2000 else np.float64
+    rows, places, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    least = np.zeros(len(own.sizes))
+    for there in others.tiles(len(np.unique(others.items))):
+        known = np.unique(others.items[others.ends[there.start] : others.ends[there.stop]])
+        table = others.matrix(there, known).T
+        found = [(rows, places, scores)]
+        for here in own.tiles(len(known)):
+            shared = (own.matrix(here, known) @ table).astype(kind, copy=False)
+            likeness = np.add.outer(own.sizes[here].astype(kind), others.sizes[there].astype(kind))
+            likeness -= shared
+            np.divide(shared, likeness, out=likeness)
+            floor = least[here].astype(kind)
+            hits = likeness > floor[:, None]
+            if there.start == 0 and likeness.shape[1] > k:
+                hits &= likeness >= np.partition(likeness, -k, axis=1)[:, -k, None]
+            row, place = np.nonzero(hits)
+            common = shared[row, place].astype(np.float64)
+            row, place = row + here.start, place + there.start
+            found.append((row, place, common / (own.sizes[row] + others.sizes[place] - common)))
+        rows, places, scores = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort((places, -scores, rows))
+        rows, places, scores = rows[order], places[order], scores[order]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        least[rows[rank == k - 1]] = scores[rank == k - 1]
+        rows, places, scores = (part[rank < k] for part in (rows, places, scores))
+    return rows, places, scores
+
+
+def _nearest_classes(classes: DataFrame, k: int) -> DataFrame:
+    """``class, other, similarity``: the ``k`` classes most like each one, itself included."""
+    blocks = max(LEAST_BLOCKS, ceil(classes.count() / BLOCK))
+    block = F.pmod(F.xxhash64("class"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    others = classes.select(every.alias("a"), block.alias("b"), F.lit(False).alias("own"), "class.*", "items")
+    own = classes.select(block.alias("a"), every.alias("b"), F.lit(True).alias("own"), "class.*", "items")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (others, own) in block_pairs(batches):
+            rows, places, scores = nearest_sets(own, others, k)
+            starts = np.searchsorted(rows, np.arange(len(own.sizes) + 1)).astype(np.int32)
+            match = others.keys.take(places)
+            found = pa.StructArray.from_arrays(
+                [pa.array(-scores), *[match.column(c).combine_chunks() for c in KEY]], names=["distance", *KEY])
+            yield from own.keys.append_column("found", pa.ListArray.from_arrays(pa.array(starts), found)).to_batches()
+
+    pairs = others.unionByName(own).repartition(4 * blocks * blocks, "a", "b").sortWithinPartitions("a", "b", "own")
+    kind = ", ".join(f"{c} {classes.schema['class'].dataType[c].dataType.simpleString()}" for c in KEY)
+    best = (pairs.mapInArrow(compare, f"{kind}, found array<struct<distance double, {kind}>>")
+            .groupBy(F.struct(*KEY).alias("class")).agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found")))
+    return (best.select("class", F.explode(F.slice("found", 1, k)).alias("m"))
+            .select("class", F.struct(*[F.col(f"m.{c}") for c in KEY]).alias("other"), (-F.col("m.distance")).alias("similarity")))
+
+
+def block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, tuple[Sets, Sets]]]:
+    """The others and the own sets of each pair of blocks that has both; rows are sorted by pair, others first."""
+    at, sides = None, ([], [])
+    for (a, b, own), piece in runs(batches, "a", "b", "own"):
+        if at != (a, b):
+            if all(sides):
+                yield at, (Sets(sides[0]), Sets(sides[1]))
+            at, sides = (a, b), ([], [])
+        sides[own].append(piece)
+    if all(sides):
+        yield at, (Sets(sides[0]), Sets(sides[1]))
 
 
 def _per_listing(listings: DataFrame, matches: DataFrame, k: int) -> DataFrame:

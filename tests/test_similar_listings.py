@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from shelfline.operators import similar
 from shelfline.operators.similar import similar_listings
 from shelfline.plans import catalog_jobs as jobs
 
@@ -46,3 +48,22 @@ def test_copies_ties_and_missing_items(spark, k):
 def test_no_listings(spark):
     latest = spark.createDataFrame([], "listing_kind string, listing_id long, popular_tags array<string>, genre array<string>")
     assert similar_listings(latest).count() == 0
+
+
+def test_sets_compared_in_several_tiles(monkeypatch):
+    """Made-up sets, many of them equally near, in tiles that end between ties."""
+    monkeypatch.setattr(similar, "TILE", 7)
+    rnd = random.Random(3)
+    sets = [sorted(rnd.sample(range(1, 12), rnd.randrange(1, 7))) for _ in range(60)]
+
+    def side(ids):
+        rows = [{"listing_kind": "app", "listing_id": i, "items": sets[i]} for i in ids]
+        return similar.Sets([pa.RecordBatch.from_pylist(rows)])
+
+    own, others = range(0, 60, 2), range(20, 60)
+    found = [(own[a], others[b], round(s, 12)) for a, b, s in zip(*similar.nearest_sets(side(own), side(others), 3), strict=True)]
+    expected = []
+    for i in own:
+        near = [(-len(set(sets[i]) & set(sets[j])) / len(set(sets[i]) | set(sets[j])), j) for j in others]
+        expected += [(i, j, round(-s, 12)) for s, j in sorted(near)[:3] if s]
+    assert found == expected
