@@ -6,8 +6,9 @@ A store is a folder with two append-only tables, so it survives the session and
 * ``run_log``: a row when a run starts and another when it ends.
 
 A run's rows count only once the log says that it succeeded, which is a single write. So a stopped or
-failed run leaves the catalogue as it was, and its export is loaded again. A run reads one export and the keys
-of the stored rows; it doesn't rewrite the catalogue. ``publish`` does that once, after the last run.
+failed run leaves the catalogue as it was, and its export is loaded again. The rows of all pending runs are
+prepared together, so the records are not read again for every run. No run rewrites the catalogue; ``publish``
+does that once, after the last run.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import logging
 import uuid
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.errors import EtlError, LoadError, TransformationError
@@ -25,6 +26,7 @@ from shelfline.functions.numbers import NOT_WHOLE, is_not_whole
 from shelfline.operators.cleaning import clean_steps, missing_tokens_to_null
 from shelfline.operators.listings import KEY, RECENCY, latest_rows, with_listing_key
 from shelfline.operators.runs import pending_exports
+from shelfline.plans.workspace import staged
 from shelfline.sinks.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -92,32 +94,71 @@ def publish(spark: SparkSession, root: str, target: str) -> int:
     return replace_table(current_catalogue(spark, root), target, f"{root}/published")
 
 
-def _merge_export(spark: SparkSession, root: str, run_id: str, records: DataFrame, exported_at: dt.datetime) -> dict:
-    """Write one export's new and newer listings as the rows of a run; returns the counts for the log."""
+def _prepare(spark: SparkSession, root: str, records: DataFrame, runs: list[dict]) -> dict[str, dict]:
+    """Write the new and newer listings of every run's export; returns the counts by run, or the error of a run.
+
+    All exports are cleaned and compared together. Whether a listing is new to a run depends on the stored rows
+    and on the runs before it, except for those that fail for their data. The rows wait for their runs: they
+    count once the log says that the run succeeded.
+    """
+    of = "run string, seq bigint, export_id bigint, exported_at timestamp_ntz"
     tokens_null = missing_tokens_to_null(records)
     kept = F.col("types").isNotNull()
-    counts = tokens_null.agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count_if(~kept).alias("rows_dropped"),
-        F.first(F.when(kept & is_not_whole(F.col("achievements")), F.col("achievements")), True).alias("bad")).first().asDict()
-    bad, rows_out = counts.pop("bad"), counts["rows_in"] - counts["rows_dropped"]
+
+    def with_runs(some: list[dict]) -> DataFrame:
+        table = spark.createDataFrame([(run["run_id"], run["seq"], run["export_id"], run["exported_at"]) for run in some], of)
+        return tokens_null.join(F.broadcast(table), "export_id")
+
+    found: dict[str, dict] = {}
     try:
-        if rows_out == 0:
-            raise TransformationError("no record has a type")
-        if bad is not None:
-            raise TransformationError(f"achievements {NOT_WHOLE}: {bad}")
-        crawled = clean_steps(tokens_null).withColumn("exported_at", F.lit(exported_at).cast("timestamp_ntz"))
-        new = latest_rows(with_listing_key(crawled).where(F.col("listing_id").isNotNull()))
-        held = _stored(spark, root).where(F.col("listing_id").isNotNull()).groupBy(*KEY).agg(F.max(F.struct(*RECENCY)).alias("held"))
-        change = (F.when(F.col("held").isNull(), "inserted").when(F.col("held") > F.struct(*RECENCY), "ignored").otherwise("updated"))
-        merged = Observation()
-        changed = new.join(held, KEY, "left").withColumn("change", change).observe(
-            merged, *[F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated", "ignored")])
-        changed.where("change != 'ignored'").drop("change", "held").write.parquet(f"{root}/rows/run={run_id}")
-        return counts | {"rows_out": rows_out} | merged.get
+        counted = {row.run: row.asDict() for row in with_runs(runs).groupBy("run").agg(
+            F.count(F.lit(1)).alias("rows_in"), F.count_if(~kept).alias("rows_dropped"),
+            F.first(F.when(kept & is_not_whole(F.col("achievements")), F.col("achievements")), True).alias("bad")).collect()}
+        good = []
+        for run in runs:
+            counts = counted.get(run["run_id"], {"rows_in": 0, "rows_dropped": 0, "bad": None})
+            figures = {c: counts[c] for c in ("rows_in", "rows_dropped")}
+            rows_out = counts["rows_in"] - counts["rows_dropped"]
+            if rows_out == 0:
+                found[run["run_id"]] = figures | {"error": TransformationError("no record has a type", figures)}
+            elif counts["bad"] is not None:
+                found[run["run_id"]] = figures | {"error": TransformationError(f"achievements {NOT_WHOLE}: {counts['bad']}", figures)}
+            else:
+                found[run["run_id"]] = figures | {"rows_out": rows_out, "inserted": 0, "updated": 0, "ignored": 0}
+                good.append(run)
+        if not good:
+            return found
+
+        crawled = with_listing_key(with_runs(good).where(kept)).where(F.col("listing_id").isNotNull())
+        at = F.max(F.struct(*RECENCY)).alias("at")
+        held = _stored(spark, root).where(F.col("listing_id").isNotNull()).groupBy(*KEY).agg(at)
+        held = held.select(*KEY, F.lit(None).cast("string").alias("run"), F.lit(0).cast("bigint").alias("seq"), "at")
+        before = Window.partitionBy(*KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = F.max("at").over(before)
+        change = F.when(earlier.isNull(), "inserted").when(earlier > F.col("at"), "ignored").otherwise("updated")
+        changes = staged(crawled.groupBy(*KEY, "run", "seq").agg(at).unionByName(held).withColumn("change", change)
+                         .where(F.col("run").isNotNull()).select(*KEY, "run", "change"), "incremental_changes")
+        for row in changes.groupBy("run", "change").count().collect():
+            found[row.run][row.change] = row["count"]
+
+        clean = with_listing_key(clean_steps(with_runs(good))).where(F.col("listing_id").isNotNull()).drop("seq")
+        new = latest_rows(clean.join(changes.where("change != 'ignored'"), [*KEY, "run"], "left_semi"), keys=[*KEY, "run"])
+        new.hint("rebalance", "run").write.mode("append").partitionBy("run").parquet(f"{root}/rows")
+        return found
     except PySparkException as error:
-        raise LoadError(f"the merge failed: {error}", counts) from error
-    except TransformationError as error:
-        raise TransformationError(str(error), counts) from error
+        if len(runs) == 1:
+            read = {c: n for c, n in found.get(runs[0]["run_id"], {}).items() if c in ("rows_in", "rows_dropped")}
+            return {runs[0]["run_id"]: {"error": LoadError(f"the merge failed: {error}", read)}}
+    # One export can fail all; each is then prepared when its run starts.
+    return {}
+
+
+def _merge_export(spark: SparkSession, root: str, records: DataFrame, run: dict, prepared: dict[str, dict]) -> dict:
+    """The counts of a run whose rows are written; raises the error of a run that can't succeed."""
+    counts = prepared.get(run["run_id"]) or _prepare(spark, root, records, [run])[run["run_id"]]
+    if "error" in counts:
+        raise counts["error"]
+    return counts
 
 
 def load_pending(spark: SparkSession, root: str, records: DataFrame, exports: DataFrame) -> list[Row]:
@@ -129,15 +170,18 @@ def load_pending(spark: SparkSession, root: str, records: DataFrame, exports: Da
     attempts = {row.export_id: row.attempt for row in runs.groupBy("export_id").agg(F.max("attempt").alias("attempt")).collect()}
     crawls = exports.select("export_id", "exported_at")
     done, failed = [], 0
-    for export in pending_exports(exports, runs).join(crawls, "export_id").orderBy("seq").collect():
-        run = {"run_id": uuid.uuid4().hex, "seq": export.seq, "export_id": export.export_id,
-               "attempt": (attempts.get(export.export_id) or 0) + 1, "status": "started",
-               "started_at": dt.datetime.now(dt.UTC).replace(tzinfo=None)}
-        columns = {c: None for c in (part.split()[0] for part in RUN_COLUMNS.split(", "))}
+    pending = [
+        {"run_id": uuid.uuid4().hex, "seq": export.seq, "export_id": export.export_id, "exported_at": export.exported_at}
+        for export in pending_exports(exports, runs).join(crawls, "export_id").orderBy("seq").collect()]
+    prepared = _prepare(spark, root, records, pending) if pending else {}
+    columns = {part.split()[0]: None for part in RUN_COLUMNS.split(", ")}
+    for export in pending:
+        run = {c: export[c] for c in ("run_id", "seq", "export_id")} | {
+            "attempt": (attempts.get(export["export_id"]) or 0) + 1, "status": "started",
+            "started_at": dt.datetime.now(dt.UTC).replace(tzinfo=None)}
         _append(spark.createDataFrame([Row(**columns | run)], RUN_COLUMNS), root)
         try:
-            one = records.where(F.col("export_id") == export.export_id)
-            run |= {"status": "succeeded"} | _merge_export(spark, root, run["run_id"], one, export.exported_at)
+            run |= {"status": "succeeded"} | _merge_export(spark, root, records, export, prepared)
         except EtlError as error:
             failed += 1
             message, counts = error.args
@@ -145,7 +189,7 @@ def load_pending(spark: SparkSession, root: str, records: DataFrame, exports: Da
         run["finished_at"] = dt.datetime.now(dt.UTC).replace(tzinfo=None)
         done.append(Row(**columns | run))
         _append(spark.createDataFrame(done[-1:], RUN_COLUMNS), root)
-        log.info("export %s: %s", export.export_id, run)
+        log.info("export %s: %s", run["export_id"], run)
     if failed:
         raise LoadError(f"{failed} of {len(done)} runs failed; the run log tells why")
     return done
