@@ -155,7 +155,8 @@ def _prepare(spark: SparkSession, root: str, records: DataFrame, runs: list[dict
 
 def _merge_export(spark: SparkSession, root: str, records: DataFrame, run: dict, prepared: dict[str, dict]) -> dict:
     """The counts of a run whose rows are written; raises the error of a run that can't succeed."""
-    counts = prepared.get(run["run_id"]) or _prepare(spark, root, records, [run])[run["run_id"]]
+    own = records.where(F.col("export_id") == run["export_id"])
+    counts = prepared.get(run["run_id"]) or _prepare(spark, root, own, [run])[run["run_id"]]
     if "error" in counts:
         raise counts["error"]
     return counts
