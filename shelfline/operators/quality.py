@@ -95,8 +95,11 @@ def column_null_profile(raw: DataFrame, columns: list[str] | None = None) -> Dat
                          F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
 
-def infer_types(tokens_null: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The type a CSV reader would give each pass-through column: bigint, double, boolean or string."""
+def infer_types(tokens_null: DataFrame, columns: list[str] | None = None, keys: list[str] | None = None) -> DataFrame:
+    """The type a CSV reader would give each pass-through column: bigint, double, boolean or string.
+
+    With ``keys``, each group of records is judged on its own.
+    """
     columns = columns or PASS_THROUGH_COLUMNS
     aggs = []
     for c in columns:
@@ -106,7 +109,8 @@ def infer_types(tokens_null: DataFrame, columns: list[str] | None = None) -> Dat
                  F.count_if(v.isNotNull() & ~as_int).alias(f"{c}__not_int"),
                  F.count_if(v.isNotNull() & ~v.rlike(NUMBER)).alias(f"{c}__not_num"),
                  F.count_if(v.isNotNull() & ~v.isin(BOOLEAN_WORDS)).alias(f"{c}__not_bool")]
-    wide = tokens_null.agg(*aggs)
+    keys = keys or []
+    wide = tokens_null.groupBy(*keys).agg(*aggs)
 
     def about(c: str) -> Column:
         counted = lambda part: F.col(f"`{c}__{part}`")
@@ -114,7 +118,7 @@ def infer_types(tokens_null: DataFrame, columns: list[str] | None = None) -> Dat
                 .when(counted("not_num") == 0, "double").when(counted("not_bool") == 0, "boolean").otherwise("string"))
         return F.struct(F.lit(c).alias("column_name"), kind.alias("inferred_type"), counted("n").cast("bigint").alias("non_null"))
     rows = F.array(*map(about, columns))
-    return wide.select(F.inline(rows))
+    return wide.select(*keys, F.inline(rows))
 
 
 def date_shape(c: Column) -> Column:
