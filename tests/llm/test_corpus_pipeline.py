@@ -2,7 +2,9 @@
 
 import random
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfline.llm.mixing import mix_sources
@@ -61,3 +63,26 @@ def test_no_documents(spark, folder, scratch_dir):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_python_tasks_take_few_long_texts_at_a_time(spark, folder, stage):
+    session = spark.newSession()
+    stage(session, session.read.parquet(f"{folder}/documents.parquet"), folder)
+
+    def characters(batches):
+        for batch in batches:
+            yield pd.DataFrame({"characters": [batch["text"].str.len().sum()]})
+
+    length = 1 << 18
+    texts = session.range(0, 64, 1, 1).select(F.repeat(F.lit("x"), F.lit(length)).alias("text"))
+    taken = texts.mapInPandas(characters, "characters long").toPandas()["characters"]
+    assert taken.sum() == 64 * length
+    assert taken.max() <= corpus_pipeline.BATCH + length
+
+
+def test_a_limit_of_the_session_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.BATCH_SETTING, "1m")
+    corpus_pipeline.bound_batches(session)
+    assert session.conf.get(corpus_pipeline.BATCH_SETTING) == "1m"
